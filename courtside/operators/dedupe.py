@@ -25,3 +25,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return first.select(*keys, *[F.col("_first").getField(c).alias(c) for c in order + rest]).select(
         *[F.col(f"`{c}`") for c in df.columns]
     )
+
+
+def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep, for every key, the row that sorts last by ``order`` (see ``first_per_key``)."""
+    keys, order = list(keys), list(order)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    packed = F.struct(*[F.col(f"`{c}`") for c in order + rest])
+    last = df.groupBy(*keys).agg(F.max(packed).alias("_last"))
+    return last.select(*keys, *[F.col("_last").getField(c).alias(c) for c in order + rest]).select(
+        *[F.col(f"`{c}`") for c in df.columns]
+    )

@@ -128,3 +128,90 @@ WHERE rn = 1"""
 IMPUTE_BY_TYPE_SQL = filled_select("games")
 
 KEYLESS_STANDINGS_LOAD_SQL = filled_select("ranking")
+
+LOAD_REJECTS_SQL = (
+    STORED_CTES
+    + """
+, r_teams AS (
+  SELECT 'teams' AS table_name, CAST(team_id AS VARCHAR) AS row_key, ingested_at,
+         CASE WHEN row_number() OVER (PARTITION BY team_id ORDER BY ingested_at) > 1 THEN 'duplicate_key' END AS reason
+  FROM f_teams),
+r_roster AS (
+  SELECT 'player_seasons' AS table_name, player_id || '|' || team_id || '|' || season AS row_key, ingested_at,
+         CASE WHEN team_id NOT IN (SELECT team_id FROM s_teams) THEN 'missing_parent'
+              WHEN row_number() OVER (PARTITION BY player_id, team_id, season,
+                                      team_id IN (SELECT team_id FROM s_teams) ORDER BY ingested_at) > 1
+              THEN 'duplicate_key' END AS reason
+  FROM f_players),
+r_games AS (
+  SELECT 'games' AS table_name, CAST(game_id AS VARCHAR) AS row_key, ingested_at,
+         CASE WHEN team_id_home NOT IN (SELECT team_id FROM s_teams) OR team_id_away NOT IN (SELECT team_id FROM s_teams)
+              THEN 'missing_parent'
+              WHEN row_number() OVER (PARTITION BY game_id,
+                     team_id_home IN (SELECT team_id FROM s_teams) AND team_id_away IN (SELECT team_id FROM s_teams)
+                     ORDER BY ingested_at) > 1
+              THEN 'duplicate_key' END AS reason
+  FROM f_games),
+d_flags AS (
+  SELECT *, game_id IN (SELECT game_id FROM s_games) AND player_id IN (SELECT player_id FROM s_players)
+            AND team_id IN (SELECT team_id FROM s_teams) AS ok
+  FROM f_details),
+r_details AS (
+  SELECT 'games_details' AS table_name, game_id || '|' || player_id AS row_key, ingested_at,
+         CASE WHEN NOT ok THEN 'missing_parent'
+              WHEN row_number() OVER (PARTITION BY game_id, player_id, ok ORDER BY ingested_at) > 1
+              THEN 'duplicate_key' END AS reason
+  FROM d_flags)
+SELECT * FROM (
+  SELECT * FROM r_teams UNION ALL SELECT * FROM r_roster UNION ALL SELECT * FROM r_games
+  UNION ALL SELECT * FROM r_details)
+WHERE reason IS NOT NULL"""
+)
+
+INCREMENTAL_LOAD_SQL = (
+    STORED_CTES.replace(
+        "WITH\n",
+        "WITH\nold_games AS (SELECT * FROM games WHERE ingested_at < TIMESTAMPTZ '2017-07-01 00:00:00+00'),\n",
+        1,
+    )
+    + ","
+    + stored_games_ctes("old_games", "old_")
+    + """,
+old_f_details AS (SELECT * FROM f_details WHERE ingested_at < TIMESTAMPTZ '2017-07-01 00:00:00+00'),
+new_f_details AS (SELECT * FROM f_details WHERE ingested_at >= TIMESTAMPTZ '2017-07-01 00:00:00+00'),
+old_players AS (
+  SELECT player_id FROM roster_names
+  UNION SELECT player_id FROM old_f_details
+  WHERE player_id NOT IN (SELECT player_id FROM players WHERE player_id IS NOT NULL)),
+old_s_details AS (
+  SELECT game_id, player_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY ingested_at) AS rn
+    FROM old_f_details
+    WHERE game_id IN (SELECT game_id FROM old_s_games) AND player_id IN (SELECT player_id FROM old_players)
+      AND team_id IN (SELECT team_id FROM s_teams))
+  WHERE rn = 1),
+new_s_details AS (
+  SELECT game_id, player_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY ingested_at) AS rn
+    FROM new_f_details
+    WHERE game_id IN (SELECT game_id FROM s_games) AND player_id IN (SELECT player_id FROM s_players)
+      AND team_id IN (SELECT team_id FROM s_teams)
+      AND (game_id, player_id) NOT IN (SELECT (game_id, player_id) FROM old_s_details))
+  WHERE rn = 1)
+SELECT 'teams' AS table_name, (SELECT count(*) FROM s_teams) AS stored_rows, 0 AS added_rows
+UNION ALL SELECT 'players', (SELECT count(*) FROM s_players),
+  (SELECT count(*) FROM s_players WHERE player_id NOT IN (SELECT player_id FROM old_players))
+UNION ALL SELECT 'player_seasons', (SELECT count(*) FROM s_player_seasons), 0
+UNION ALL SELECT 'games', (SELECT count(*) FROM s_games),
+  (SELECT count(*) FROM s_games WHERE game_id NOT IN (SELECT game_id FROM old_s_games))
+UNION ALL SELECT 'games_details', (SELECT count(*) FROM old_s_details) + (SELECT count(*) FROM new_s_details),
+  (SELECT count(*) FROM new_s_details)"""
+)
+
+CSV_ROUND_TRIP_SQL = "SELECT * FROM games_details"
+
+FREQUENT_PLAYERS_SQL = (
+    STORED_CTES
+    + """SELECT player_id, count(*) AS est_rows FROM s_details GROUP BY player_id
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM s_details)"""
+)

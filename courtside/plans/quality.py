@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.dates import exact_date, utc_date
 from courtside.functions.fill import fill_nulls_by_type
@@ -117,7 +118,7 @@ def fk_violation_counts(raw: RawTables) -> DataFrame:
 
 
 # ---------------------------------------------------------------- name conflicts
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Trim spaces, lower-case and NFC-normalise a name (for loose comparison)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip(" ").lower()))

@@ -38,9 +38,27 @@ def fill_nulls_by_type(
     ``F.current_date()``); timestamps are never filled.  Column order and
     names are unchanged, and filling twice changes nothing.
     """
-    cols = []
+    if fill_date is not None:
+        cols = []
+        for f in df.schema.fields:
+            value = None if f.name in skip else fill_value(f.dataType, fill_date)
+            col = F.col(f"`{f.name}`")
+            cols.append(F.coalesce(col, value).alias(f.name) if value is not None else col)
+        return df.select(*cols)
+    # Plain SQL expressions keep plan construction cheap for wide tables.
+    exprs = []
     for f in df.schema.fields:
-        value = None if f.name in skip else fill_value(f.dataType, fill_date)
-        col = F.col(f"`{f.name}`")
-        cols.append(F.coalesce(col, value).alias(f.name) if value is not None else col)
-    return df.select(*cols)
+        name = f"`{f.name}`"
+        literal = None if f.name in skip else _fill_literal(f.dataType)
+        exprs.append(f"coalesce({name}, {literal}) AS {name}" if literal is not None else name)
+    return df.selectExpr(*exprs)
+
+
+def _fill_literal(dtype: T.DataType) -> str | None:
+    if isinstance(dtype, _INTEGRAL) or isinstance(dtype, _FRACTIONAL):
+        return f"CAST(0 AS {dtype.simpleString()})"
+    if isinstance(dtype, T.StringType):
+        return "''"
+    if isinstance(dtype, T.BooleanType):
+        return "false"
+    return None

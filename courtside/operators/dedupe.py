@@ -1,38 +1,47 @@
-"""First row per key in delivery order, as a map-side-combined aggregation."""
+"""First (or last) row per key in delivery order, as a map-side-combined aggregation."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _ordering(order: list[str]) -> str:
+    return f"`{order[0]}`" if len(order) == 1 else "struct(" + ", ".join(f"`{c}`" for c in order) + ")"
+
+
+def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool) -> DataFrame:
+    keys, order = list(keys), list(order)
+    ordering = _ordering(order)
+    pick, extreme = ("max_by", "max") if last else ("min_by", "min")
+    aggs: list[Column] = []
+    for c in df.columns:
+        if c in keys:
+            continue
+        call = f"{extreme}(`{c}`)" if c in order else f"{pick}(`{c}`, {ordering})"
+        aggs.append(F.expr(f"{call} AS `{c}`"))
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for every key, the row that sorts first by ``order``.
 
-    Implemented as ``min(struct(order..., other columns...))`` per key rather
-    than a window: the minimum is combined on the map side before the
-    shuffle, so a key delivered millions of times (a hot group of copies)
-    costs one row per map task instead of one giant sorted group.  Rows that
-    tie on ``order`` must be identical, which the raw tables guarantee for
-    their key plus ``ingested_at``.
+    Each column is taken with its own ``min_by(column, order)`` aggregate
+    rather than through a window: the aggregate is combined on the map side
+    before the shuffle, so a key delivered millions of times (a hot group of
+    copies) costs one row per map task instead of one giant sorted group.
+    Because every column has its own aggregate, columns a query never uses
+    are pruned from the aggregation and from the file scan, and numeric
+    columns stay in hash aggregation.  Rows that tie on ``order`` must be
+    identical, which the raw tables guarantee for their key plus
+    ``ingested_at``; with a single order column each picked value is that of
+    the earliest row.
     """
-    keys, order = list(keys), list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(f"`{c}`") for c in order + rest])
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return first.select(*keys, *[F.col("_first").getField(c).alias(c) for c in order + rest]).select(
-        *[F.col(f"`{c}`") for c in df.columns]
-    )
+    return _pick_per_key(df, keys, order, last=False)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for every key, the row that sorts last by ``order`` (see ``first_per_key``)."""
-    keys, order = list(keys), list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(f"`{c}`") for c in order + rest])
-    last = df.groupBy(*keys).agg(F.max(packed).alias("_last"))
-    return last.select(*keys, *[F.col("_last").getField(c).alias(c) for c in order + rest]).select(
-        *[F.col(f"`{c}`") for c in df.columns]
-    )
+    return _pick_per_key(df, keys, order, last=True)

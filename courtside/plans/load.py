@@ -133,35 +133,56 @@ def insert_if_absent(stored_games: DataFrame, new_raw_games: DataFrame, teams: D
 
 
 # ---------------------------------------------------------------- all tables, lazily
-@dataclass(frozen=True)
 class StoredTables:
-    """The five keyed tables (lazily derived from raw files, or read from a store)."""
+    """The five keyed tables, derived lazily from raw files or read from a store.
+
+    A table is only planned when a job asks for it, so a job that needs the
+    stored games alone never plans the box-score load.
+    """
 
-    teams: DataFrame
-    players: DataFrame
-    player_seasons: DataFrame
-    games: DataFrame
-    games_details: DataFrame
+    NAMES = LOAD_ORDER
+
+    def __init__(self, raw: RawTables | None = None, store: ParquetStore | None = None, **tables: DataFrame):
+        self._raw = raw
+        self._store = store
+        self._tables: dict[str, DataFrame] = dict(tables)
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "StoredTables":
-        teams = load_teams(raw.teams)
-        players = load_players(raw.players, raw.games_details)
-        games = load_games(raw.games, teams)
-        return cls(
-            teams=teams,
-            players=players,
-            player_seasons=load_player_seasons(raw.players, teams),
-            games=games,
-            games_details=load_games_details(raw.games_details, games, players, teams),
-        )
+        return cls(raw=raw)
 
     @classmethod
     def from_store(cls, store: ParquetStore) -> "StoredTables":
-        return cls(*(store.read(t) for t in LOAD_ORDER))
+        return cls(store=store)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            self._tables[name] = self._derive(name)
+        return self._tables[name]
+
+    def _derive(self, name: str) -> DataFrame:
+        if self._store is not None:
+            return self._store.read(name)
+        raw = self._raw
+        if raw is None:
+            raise KeyError(name)
+        if name == "teams":
+            return load_teams(raw.teams)
+        if name == "players":
+            return load_players(raw.players, raw.games_details)
+        if name == "player_seasons":
+            return load_player_seasons(raw.players, self.teams)
+        if name == "games":
+            return load_games(raw.games, self.teams)
+        if name == "games_details":
+            return load_games_details(raw.games_details, self.games, self.players, self.teams)
+        raise KeyError(name)
+
+    teams = property(lambda self: self.table("teams"))
+    players = property(lambda self: self.table("players"))
+    player_seasons = property(lambda self: self.table("player_seasons"))
+    games = property(lambda self: self.table("games"))
+    games_details = property(lambda self: self.table("games_details"))
 
 
 def stored_from_dir(spark: SparkSession, data_dir: str) -> StoredTables:

@@ -52,7 +52,7 @@ class ParquetStore:
         """
         self.create_if_absent(table, candidates.schema)
         stored = self.read(table, candidates.schema).select(*key)
-        new = candidates.join(stored, on=list(key), how="left_anti")
+        new = candidates.join(stored, on=list(key), how="left_anti").select(*candidates.columns)
         return self.append(table, new)
 
     def count(self, table: str) -> int:

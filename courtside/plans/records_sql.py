@@ -76,3 +76,20 @@ j AS (
   FROM sides s LEFT JOIN box b ON s.game_id = b.game_id AND s.team_id = b.team_id)
 SELECT * FROM j WHERE box_pts <> game_pts"""
 )
+
+PYTHAGOREAN_EXPONENT_FIT_SQL = (
+    STORED_CTES
+    + _SIDES
+    + """, ts AS (
+  SELECT season, team_id, avg(scored) AS pf, avg(conceded) AS pa,
+         count(*) FILTER (WHERE scored > conceded) AS wins, count(*) FILTER (WHERE scored < conceded) AS losses
+  FROM sides GROUP BY season, team_id),
+used AS (SELECT pf, pa, wins / (wins + losses) AS w FROM ts WHERE wins + losses > 0 AND pf + pa <> 0),
+grid AS (SELECT step FROM range(100, 3001) t(step)),
+sse AS (
+  SELECT step, sum(pow(pow(pf, step / 100.0) / (pow(pf, step / 100.0) + pow(pa, step / 100.0)) - w, 2)) AS sse,
+         count(*) AS n
+  FROM used, grid GROUP BY step)
+SELECT step / 100.0 AS exponent, sqrt(sse / n) AS rmse, n AS team_seasons
+FROM sse ORDER BY sse, step LIMIT 1"""
+)

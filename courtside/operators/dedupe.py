@@ -1,43 +1,29 @@
-"""First (or last) row per key in delivery order, as a map-side-combined aggregation."""
+"""First (or last) row per key in delivery order."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ordering(order: list[str]) -> str:
-    return f"`{order[0]}`" if len(order) == 1 else "struct(" + ", ".join(f"`{c}`" for c in order) + ")"
-
-
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool) -> DataFrame:
-    keys, order = list(keys), list(order)
-    ordering = _ordering(order)
-    pick, extreme = ("max_by", "max") if last else ("min_by", "min")
-    aggs: list[Column] = []
-    for c in df.columns:
-        if c in keys:
-            continue
-        call = f"{extreme}(`{c}`)" if c in order else f"{pick}(`{c}`, {ordering})"
-        aggs.append(F.expr(f"{call} AS `{c}`"))
-    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+    ordering = [F.col(f"`{c}`").desc() if last else F.col(f"`{c}`").asc() for c in order]
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*ordering)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") <= 1).drop("_pick")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for every key, the row that sorts first by ``order``.
 
-    Each column is taken with its own ``min_by(column, order)`` aggregate
-    rather than through a window: the aggregate is combined on the map side
-    before the shuffle, so a key delivered millions of times (a hot group of
-    copies) costs one row per map task instead of one giant sorted group.
-    Because every column has its own aggregate, columns a query never uses
-    are pruned from the aggregation and from the file scan, and numeric
-    columns stay in hash aggregation.  Rows that tie on ``order`` must be
-    identical, which the raw tables guarantee for their key plus
-    ``ingested_at``; with a single order column each picked value is that of
-    the earliest row.
+    Written as ``row_number() <= 1`` over the key, which Spark plans as a
+    partial group limit before the shuffle and a final one after it: every
+    map task forwards at most one row per key, so a key delivered millions
+    of times (a hot group of copies) never gathers in one task.  Columns a
+    job does not use are pruned through the window down to the file scan.
+    Rows that tie on ``order`` must be identical, which the raw tables
+    guarantee for their key plus ``ingested_at``.
     """
     return _pick_per_key(df, keys, order, last=False)
 

@@ -160,6 +160,25 @@ class StoredTables:
             self._tables[name] = self._derive(name)
         return self._tables[name]
 
+    def key_set(self, name: str) -> DataFrame:
+        """The distinct key values of a stored parent table, for parent checks.
+
+        Derived from raw files without choosing the first row per key (which
+        cannot change the set of keys), so a parent check costs one
+        map-side-combined distinct instead of a full deduplication.
+        """
+        raw = self._raw
+        if raw is None or name in self._tables:
+            return self.table(name).select(*STORED_SPECS[name].key)
+        if name == "teams":
+            return fill_nulls_by_type(raw.teams.select("team_id")).distinct()
+        if name == "players":
+            ids = raw.players.select("player_id").unionByName(raw.games_details.select("player_id"))
+            return fill_nulls_by_type(ids).distinct()
+        if name == "games":
+            return valid_games(raw.games, self.key_set("teams")).select("game_id").distinct()
+        return self.table(name).select(*STORED_SPECS[name].key)
+
     def _derive(self, name: str) -> DataFrame:
         if self._store is not None:
             return self._store.read(name)
@@ -171,11 +190,13 @@ class StoredTables:
         if name == "players":
             return load_players(raw.players, raw.games_details)
         if name == "player_seasons":
-            return load_player_seasons(raw.players, self.teams)
+            return load_player_seasons(raw.players, self.key_set("teams"))
         if name == "games":
-            return load_games(raw.games, self.teams)
+            return load_games(raw.games, self.key_set("teams"))
         if name == "games_details":
-            return load_games_details(raw.games_details, self.games, self.players, self.teams)
+            return load_games_details(
+                raw.games_details, self.key_set("games"), self.key_set("players"), self.key_set("teams")
+            )
         raise KeyError(name)
 
     teams = property(lambda self: self.table("teams"))

@@ -74,22 +74,59 @@ def head_to_head_records(games: DataFrame) -> DataFrame:
     )
 
 
+def team_game_sequence(games: DataFrame) -> DataFrame:
+    """Each dated team-game with ``seq``, its 0-based position in the team's history.
+
+    Positions come from per-(team, day) counts and running offsets over the
+    team's days (bounded by the calendar), plus a rank within the day, so no
+    step gathers a whole team's games in one task.
+    """
+    rows = team_games(games.filter(F.col("game_date_est").isNotNull())).select(
+        "game_id", "team_id", F.col("game_date_est").alias("game_date"), "scored", "conceded"
+    )
+    per_day = rows.groupBy("team_id", "game_date").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("team_id").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("team_id", "game_date", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    in_day = Window.partitionBy("team_id", "game_date").orderBy("game_id")
+    return rows.join(offsets, ["team_id", "game_date"]).withColumn(
+        "seq", (F.col("offset") + F.row_number().over(in_day) - 1).cast("long")
+    ).drop("offset")
+
+
 def recent_form(games: DataFrame, window_games: int = 10) -> DataFrame:
     """Each team's results over its previous ``window_games`` games before each game.
 
     A team's games (either venue, any season) are ordered by date, then game
-    id; the game itself is never included.
+    id; the game itself is never included.  Games are cut into blocks of
+    ``window_games`` consecutive positions per team; a game's predecessors
+    lie in its own block and the one before, so each game meets only those
+    two blocks in an equi-join on (team, block).  Work per join key is
+    bounded by the window length, however many games one team plays.
     """
-    rows = team_games(games.filter(F.col("game_date_est").isNotNull()))
-    w = Window.partitionBy("team_id").orderBy("game_date_est", "game_id").rowsBetween(-window_games, -1)
-    win = (F.col("scored") > F.col("conceded")).cast("long")
-    return rows.select(
+    seq = team_game_sequence(games)
+    size = F.lit(window_games)
+    members = seq.select(
+        "team_id",
+        F.floor(F.col("seq") / size).alias("block"),
+        F.col("seq").alias("m_seq"),
+        (F.col("scored") > F.col("conceded")).cast("long").alias("m_win"),
+        F.col("scored").alias("m_scored"),
+        F.col("conceded").alias("m_conceded"),
+    )
+    queries = seq.select(
         "game_id",
         "team_id",
-        F.count(F.lit(1)).over(w).cast("long").alias("prior_games"),
-        F.coalesce(F.sum(win).over(w), F.lit(0)).cast("long").alias("prior_wins"),
-        F.avg("scored").over(w).alias("prior_mean_scored"),
-        F.avg("conceded").over(w).alias("prior_mean_conceded"),
+        "seq",
+        F.explode(F.array(F.floor(F.col("seq") / size) - 1, F.floor(F.col("seq") / size))).alias("block"),
+    )
+    near = queries.join(members, ["team_id", "block"], "left").where(
+        F.col("m_seq").isNull() | ((F.col("m_seq") < F.col("seq")) & (F.col("m_seq") >= F.col("seq") - size))
+    )
+    return near.groupBy("game_id", "team_id").agg(
+        F.count("m_seq").alias("prior_games"),
+        F.coalesce(F.sum("m_win"), F.lit(0)).cast("long").alias("prior_wins"),
+        F.avg("m_scored").alias("prior_mean_scored"),
+        F.avg("m_conceded").alias("prior_mean_conceded"),
     )
 
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -37,10 +36,15 @@ class ParquetStore:
         return reader.parquet(self.path(table))
 
     def append(self, table: str, rows: DataFrame) -> int:
-        """Append ``rows`` and return how many were written (counted during the write)."""
-        obs = Observation(f"append_{table}")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(table))
-        return int(obs.get.get("rows", 0) or 0)
+        """Append ``rows`` and return how many were written.
+
+        The count is the table's row count after the write minus before it
+        (both answered from Parquet metadata), which assumes one writer per
+        table at a time, as the load does.
+        """
+        before = self.count(table)
+        rows.write.mode("append").parquet(self.path(table))
+        return self.count(table) - before
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(table))
@@ -56,4 +60,10 @@ class ParquetStore:
         return self.append(table, new)
 
     def count(self, table: str) -> int:
-        return self.read(table).count()
+        """Rows stored in ``table`` (0 when it does not exist yet)."""
+        try:
+            return self.read(table).count()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+                return 0
+            raise

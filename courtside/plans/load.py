@@ -26,7 +26,7 @@ from courtside.functions.dates import exact_date
 from courtside.functions.fill import fill_nulls_by_type
 from courtside.operators.dedupe import first_per_key
 from courtside.operators.integrity import has_parent, keep_with_parents
-from courtside.schema import LOAD_ORDER, STORED_SPECS
+from courtside.schema import LOAD_ORDER, STORED_PARTITIONS, STORED_SCHEMAS, STORED_SPECS
 from courtside.sources.raw import RawTables
 from courtside.sources.tables import ParquetStore
 
@@ -181,7 +181,7 @@ class StoredTables:
 
     def _derive(self, name: str) -> DataFrame:
         if self._store is not None:
-            return self._store.read(name)
+            return self._store.read(name, STORED_SCHEMAS[name])
         raw = self._raw
         if raw is None:
             raise KeyError(name)
@@ -206,6 +206,11 @@ class StoredTables:
     games_details = property(lambda self: self.table("games_details"))
 
 
+def league_store(spark: SparkSession, target: str) -> ParquetStore:
+    """The folder of stored league tables; games are kept in one folder per season."""
+    return ParquetStore(spark, target, STORED_PARTITIONS)
+
+
 def stored_from_dir(spark: SparkSession, data_dir: str) -> StoredTables:
     return StoredTables.from_raw(RawTables.read(spark, data_dir))
 
@@ -316,11 +321,11 @@ def normalising_load(
     check_raw_schemas_or_raise(raw)
     window = window or ArrivalWindow()
     raw = RawTables(raw.teams, raw.players, window.apply(raw.games), window.apply(raw.games_details))
-    store = ParquetStore(spark, target)
+    store = league_store(spark, target)
     added: dict[str, int] = {}
 
     def stored(name: str) -> DataFrame:
-        return store.read(name)
+        return store.read(name, STORED_SCHEMAS[name])
 
     added["teams"] = store.insert_absent("teams", load_teams(raw.teams), ["team_id"])
     added["players"] = store.insert_absent("players", load_players(raw.players, raw.games_details), ["player_id"])
@@ -413,7 +418,7 @@ def run_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     target = new_run_dir(spark, "league")
     normalising_load(spark, RawTables.read(spark, data_dir), target, quarantine=True)
-    return ParquetStore(spark, target).read("load_rejects")
+    return league_store(spark, target).read("load_rejects")
 
 
 def run_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,24 @@ STORED_SPECS: dict[str, TableSpec] = {
 
 # Tables in the order a load writes them: parents before children.
 LOAD_ORDER = ("teams", "players", "player_seasons", "games", "games_details")
+
+
+def _stored_schema(table: str) -> T.StructType:
+    spec = STORED_SPECS[table]
+    fields = [f for f in RAW_SCHEMAS[table].fields if f.name not in spec.dropped and f.name != "ingested_at"]
+    if table == "games":
+        fields = [T.StructField(f.name, DT if f.name == "game_date_est" else f.dataType, True) for f in fields]
+    return T.StructType(fields)
+
+
+# Layout of the stored keyed tables written by the load.
+STORED_SCHEMAS: dict[str, T.StructType] = {
+    "teams": _stored_schema("teams"),
+    "players": _struct(("player_id", L), ("player_name", S)),
+    "player_seasons": _struct(("player_id", L), ("team_id", L), ("season", L)),
+    "games": _stored_schema("games"),
+    "games_details": _stored_schema("games_details"),
+}
+
+# Stored tables written in one folder per value of these columns.
+STORED_PARTITIONS: dict[str, tuple[str, ...]] = {"games": ("season",)}

@@ -15,25 +15,38 @@ from pyspark.sql import types as T
 
 
 class ParquetStore:
-    """Stored tables under one root folder, one Parquet dataset per table."""
+    """Stored tables under one root folder, one Parquet dataset per table.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``partitions`` names, per table, the columns whose values get their own
+    folder, so filters on them skip whole folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partitions: dict[str, tuple[str, ...]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partitions = dict(partitions or {})
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _writer(self, table: str, rows: DataFrame):
+        writer = rows.write
+        if self.partitions.get(table):
+            writer = writer.partitionBy(*self.partitions[table])
+        return writer
+
     def create_if_absent(self, table: str, schema: T.StructType) -> None:
         """Create an empty table with ``schema`` unless the table already exists."""
         empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("ignore").parquet(self.path(table))
+        self._writer(table, empty).mode("ignore").parquet(self.path(table))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """Read a stored table; with ``schema``, columns come back typed and in its order."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        df = reader.parquet(self.path(table))
+        return df.select(*schema.fieldNames()) if schema is not None else df
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Append ``rows`` and return how many were written.
@@ -43,11 +56,11 @@ class ParquetStore:
         table at a time, as the load does.
         """
         before = self.count(table)
-        rows.write.mode("append").parquet(self.path(table))
+        self._writer(table, rows).mode("append").parquet(self.path(table))
         return self.count(table) - before
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path(table))
+        self._writer(table, rows).mode("overwrite").parquet(self.path(table))
 
     def insert_absent(self, table: str, candidates: DataFrame, key: Sequence[str]) -> int:
         """Append the candidate rows whose key is not stored yet; return rows inserted.
@@ -56,14 +69,16 @@ class ParquetStore:
         """
         self.create_if_absent(table, candidates.schema)
         stored = self.read(table, candidates.schema).select(*key)
+
         new = candidates.join(stored, on=list(key), how="left_anti").select(*candidates.columns)
         return self.append(table, new)
 
     def count(self, table: str) -> int:
-        """Rows stored in ``table`` (0 when it does not exist yet)."""
+        """Rows stored in ``table`` (0 when it does not exist yet or holds no files)."""
         try:
             return self.read(table).count()
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+            absent = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")
+            if any(marker in str(err) for marker in absent):
                 return 0
             raise

@@ -101,7 +101,7 @@ def test_leaders_plan_limits_groups_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
-def test_season_filter_reaches_stored_games_scan(spark, stored):
+def test_season_filter_prunes_stored_game_folders(spark, stored):
     from courtside.plans.load import normalising_load
     from courtside.session import new_run_dir
     from courtside.sources.tables import ParquetStore
@@ -110,7 +110,8 @@ def test_season_filter_reaches_stored_games_scan(spark, stored):
     normalising_load(spark, league(spark), target)
     df = weekly_leaders(StoredTables.from_store(ParquetStore(spark, target)), 2017)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(season,2017)" in plan
+    games_scan = [line for line in plan.splitlines() if "game_date_est" in line and "FileScan" in line]
+    assert games_scan and all("PartitionFilters: [isnotnull(season" in line and "= 2017)" in line for line in games_scan)
     assert sorted(r.player_name for r in df.collect()) == ["Ann Alpha", "Bob Beta", "Cy Gamma", "Di Delta"]
 
 

@@ -322,27 +322,27 @@ def normalising_load(
     window = window or ArrivalWindow()
     raw = RawTables(raw.teams, raw.players, window.apply(raw.games), window.apply(raw.games_details))
     store = league_store(spark, target)
-    added: dict[str, int] = {}
+    result: dict[str, tuple[int, int]] = {}
 
-    def stored(name: str) -> DataFrame:
-        return store.read(name, STORED_SCHEMAS[name])
+    def keys(name: str) -> DataFrame:
+        return store.read(name, STORED_SCHEMAS[name]).select(*STORED_SPECS[name].key)
 
-    added["teams"] = store.insert_absent("teams", load_teams(raw.teams), ["team_id"])
-    added["players"] = store.insert_absent("players", load_players(raw.players, raw.games_details), ["player_id"])
-    added["player_seasons"] = store.insert_absent(
-        "player_seasons", load_player_seasons(raw.players, stored("teams")), list(STORED_SPECS["player_seasons"].key)
+    result["teams"] = store.insert_absent("teams", load_teams(raw.teams), ["team_id"])
+    result["players"] = store.insert_absent("players", load_players(raw.players, raw.games_details), ["player_id"])
+    result["player_seasons"] = store.insert_absent(
+        "player_seasons", load_player_seasons(raw.players, keys("teams")), list(STORED_SPECS["player_seasons"].key)
     )
-    added["games"] = store.insert_absent("games", load_games(raw.games, stored("teams")), ["game_id"])
-    added["games_details"] = store.insert_absent(
+    result["games"] = store.insert_absent("games", load_games(raw.games, keys("teams")), ["game_id"])
+    result["games_details"] = store.insert_absent(
         "games_details",
-        load_games_details(raw.games_details, stored("games"), stored("players"), stored("teams")),
+        load_games_details(raw.games_details, keys("games"), keys("players"), keys("teams")),
         ["game_id", "player_id"],
     )
     if quarantine:
         rejects = load_rejects(raw, StoredTables.from_store(store))
         store.overwrite("load_rejects", rejects)
 
-    counts = [(t, store.count(t), added[t]) for t in LOAD_ORDER]
+    counts = [(t, result[t][1], result[t][0]) for t in LOAD_ORDER]
     return spark.createDataFrame(counts, "table_name string, stored_rows long, added_rows long")
 
 

@@ -62,16 +62,22 @@ class ParquetStore:
     def overwrite(self, table: str, rows: DataFrame) -> None:
         self._writer(table, rows).mode("overwrite").parquet(self.path(table))
 
-    def insert_absent(self, table: str, candidates: DataFrame, key: Sequence[str]) -> int:
-        """Append the candidate rows whose key is not stored yet; return rows inserted.
+    def insert_absent(self, table: str, candidates: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+        """Append the candidate rows whose key is not stored yet.
 
-        Candidates must already hold at most one row per key.
+        Candidates must already hold at most one row per key.  Returns
+        ``(inserted, stored)``: rows added and the table's rows afterwards.
+        An absent or empty table is written without the key check; the
+        append creates it.
         """
-        self.create_if_absent(table, candidates.schema)
-        stored = self.read(table, candidates.schema).select(*key)
-
-        new = candidates.join(stored, on=list(key), how="left_anti").select(*candidates.columns)
-        return self.append(table, new)
+        before = self.count(table)
+        new = candidates
+        if before:
+            stored = self.read(table, candidates.schema).select(*key)
+            new = candidates.join(stored, on=list(key), how="left_anti").select(*candidates.columns)
+        self._writer(table, new).mode("append").parquet(self.path(table))
+        after = self.count(table)
+        return after - before, after
 
     def count(self, table: str) -> int:
         """Rows stored in ``table`` (0 when it does not exist yet or holds no files)."""

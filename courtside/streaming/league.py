@@ -44,7 +44,7 @@ from courtside.plans.load import (
     load_teams,
     shape_games,
 )
-from courtside.schema import RAW_SCHEMAS, STORED_SPECS
+from courtside.schema import RAW_SCHEMAS, STORED_SCHEMAS, STORED_SPECS
 from courtside.sources.tables import ParquetStore
 
 STREAM_TABLES = ("teams", "players", "games", "games_details")
@@ -119,11 +119,11 @@ class LeagueStreamLoad:
 
     def stored(self) -> StoredTables:
         return StoredTables(
-            teams=self.store.read("teams"),
+            teams=self.store.read("teams", STORED_SCHEMAS["teams"]),
             players=self.players(),
-            player_seasons=self.store.read("player_seasons"),
-            games=self.store.read("games"),
-            games_details=self.store.read("games_details"),
+            player_seasons=self.store.read("player_seasons", STORED_SCHEMAS["player_seasons"]),
+            games=self.store.read("games", STORED_SCHEMAS["games"]),
+            games_details=self.store.read("games_details", STORED_SCHEMAS["games_details"]),
         )
 
     # ------------------------------------------------------------ one batch
@@ -139,7 +139,7 @@ class LeagueStreamLoad:
         store = self.store
 
         store.insert_absent("teams", load_teams(arrived["teams"]), ["team_id"])
-        teams = store.read("teams")
+        teams = store.read("teams", STORED_SCHEMAS["teams"])
 
         self._log_names(arrived["players"], arrived["games_details"], batch_id)
         players = self.players()
@@ -166,7 +166,7 @@ class LeagueStreamLoad:
             "left_semi",
         )
         self._write_held("games", held_games, batch_id)
-        stored_games = store.read("games")
+        stored_games = store.read("games", STORED_SCHEMAS["games"])
 
         details = arrived["games_details"].unionByName(self._held("games_details", batch_id))
         flagged = detail_candidates(details)

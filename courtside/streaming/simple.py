@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtside.functions.fill import fill_nulls_by_type
 from courtside.plans.load import StoredTables, load_games, load_games_details
 from courtside.plans.records import team_season_records
+from courtside.schema import STORED_SCHEMAS
 from courtside.sources.tables import ParquetStore
 
 
@@ -91,7 +92,7 @@ def team_records_batch_handler(store: ParquetStore, teams: DataFrame):
         new_games = load_games(batch, teams)
         store.insert_absent("games", new_games, ["game_id"])
         seasons = fill_nulls_by_type(batch.select("season")).distinct()
-        stored = store.read("games").join(F.broadcast(seasons), "season", "left_semi")
+        stored = store.read("games", STORED_SCHEMAS["games"]).join(F.broadcast(seasons), "season", "left_semi")
         records = team_season_records(stored)
         (
             records.write.mode("overwrite")

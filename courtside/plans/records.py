@@ -173,6 +173,42 @@ def score_consistency(stored: StoredTables) -> DataFrame:
     return joined.filter(F.col("box_pts") != F.col("game_pts"))
 
 
+# Standings season ids of the regular season: this prefix times 10000 plus the season's first year.
+REGULAR_SEASON_PREFIX = 2
+
+
+def standings_vs_records(raw_ranking: DataFrame, games: DataFrame) -> DataFrame:
+    """Each team's last regular-season standings snapshot next to its record from stored games.
+
+    The standings come from a separate feed; teams present on one side only
+    appear with nulls on the other, and ``agrees`` is true only when both
+    sides exist and their wins and losses are equal.
+    """
+    base = REGULAR_SEASON_PREFIX * 10000
+    regular = raw_ranking.filter(F.col("season_id").between(base, base + 9999))
+    last = last_per_key(regular.select("team_id", "season_id", "standingsdate", "w", "l"), ["team_id", "season_id"], ["standingsdate"])
+    standings = last.select(
+        (F.col("season_id") - base).alias("season"),
+        "team_id",
+        F.col("w").alias("standings_wins"),
+        F.col("l").alias("standings_losses"),
+    )
+    records = team_season_records(games).select(
+        "season", "team_id", F.col("wins").alias("record_wins"), F.col("losses").alias("record_losses")
+    )
+    joined = standings.join(records, ["season", "team_id"], "full")
+    agrees = (
+        F.col("standings_wins").isNotNull()
+        & F.col("record_wins").isNotNull()
+        & (F.col("standings_wins") == F.col("record_wins"))
+        & F.col("standings_losses").eqNullSafe(F.col("record_losses"))
+    )
+    return joined.select(
+        "season", "team_id", "standings_wins", "standings_losses", "record_wins", "record_losses",
+        F.coalesce(agrees, F.lit(False)).alias("agrees"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 def run_team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_season_records(stored_from_dir(spark, data_dir).games)
@@ -200,3 +236,7 @@ def run_team_season_box_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_consistency(stored_from_dir(spark, data_dir))
+
+
+def run_standings_vs_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings_vs_records(read_raw(spark, data_dir, "ranking"), stored_from_dir(spark, data_dir).games)

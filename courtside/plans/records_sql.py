@@ -93,3 +93,23 @@ sse AS (
 SELECT step / 100.0 AS exponent, sqrt(sse / n) AS rmse, n AS team_seasons
 FROM sse ORDER BY sse, step LIMIT 1"""
 )
+
+STANDINGS_VS_RECORDS_SQL = (
+    STORED_CTES
+    + _SIDES
+    + """, rec AS (
+  SELECT season, team_id, count(*) FILTER (WHERE scored > conceded) AS record_wins,
+         count(*) FILTER (WHERE scored < conceded) AS record_losses
+  FROM sides GROUP BY season, team_id),
+snap AS (
+  SELECT DISTINCT team_id, season_id - 20000 AS season, w AS standings_wins, l AS standings_losses FROM (
+    SELECT *, rank() OVER (PARTITION BY team_id, season_id ORDER BY standingsdate DESC) AS rk
+    FROM ranking WHERE season_id BETWEEN 20000 AND 29999)
+  WHERE rk = 1)
+SELECT coalesce(s.season, r.season) AS season, coalesce(s.team_id, r.team_id) AS team_id,
+       s.standings_wins, s.standings_losses, r.record_wins, r.record_losses,
+       coalesce(s.standings_wins IS NOT NULL AND r.record_wins IS NOT NULL
+                AND s.standings_wins = r.record_wins
+                AND s.standings_losses IS NOT DISTINCT FROM r.record_losses, false) AS agrees
+FROM snap s FULL JOIN rec r ON s.season = r.season AND s.team_id = r.team_id"""
+)

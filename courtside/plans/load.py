@@ -168,7 +168,7 @@ class StoredTables:
         map-side-combined distinct instead of a full deduplication.
         """
         raw = self._raw
-        if raw is None or name in self._tables:
+        if raw is None:
             return self.table(name).select(*STORED_SPECS[name].key)
         if name == "teams":
             return fill_nulls_by_type(raw.teams.select("team_id")).distinct()

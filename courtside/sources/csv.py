@@ -121,8 +121,20 @@ def infer_text_types(text: DataFrame) -> list[tuple[str, str]]:
 _SPARK_TYPES = {"long": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV files, inferring each column's type from its text."""
+def read_csv_inferred(spark: SparkSession, path: str, date_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Read header CSV files, inferring each column's type from its text.
+
+    Columns named in ``date_columns`` are parsed as exact ``yyyy-MM-dd``
+    dates instead (other text becomes null).
+    """
+    from courtside.functions.dates import exact_date
+
     text = read_csv_text(spark, path)
-    types = infer_text_types(text)
-    return text.select(*[parse_text(F.col(f"`{n}`"), _SPARK_TYPES[k]).alias(n) for n, k in types])
+    wanted = {c.lower() for c in date_columns}
+    types = infer_text_types(text.drop(*[c for c in text.columns if c.lower() in wanted]))
+    kinds = dict(types)
+    cols = []
+    for name in text.columns:
+        col = F.col(f"`{name}`")
+        cols.append((exact_date(col) if name.lower() in wanted else parse_text(col, _SPARK_TYPES[kinds[name]])).alias(name))
+    return text.select(*cols)

@@ -70,3 +70,19 @@ def test_narrowed_export_cuts_and_rounds(spark):
     again = narrowed_export(spark, df, url, DERBY_PROPERTIES, table="box")
     assert again.count() == 2
     assert back.select(F.col("game_id")).schema.fields[0].dataType == T.LongType()
+
+
+def test_inferred_csv_read_parses_named_dates(spark):
+    df = spark.createDataFrame([("2020-01-02", "1"), ("01/02/2020", "2"), (None, "3")], "d string, n string")
+    path = new_run_dir(spark, "test-csv-dates") + "/t"
+    write_csv(df, path)
+    back = {r.n: r.d for r in read_csv_inferred(spark, path, date_columns=("D",)).collect()}
+    assert back == {1: dt.date(2020, 1, 2), 2: None, 3: None}
+
+
+def test_narrow_types_clamps_chosen_integers(spark):
+    from courtside.sources.jdbc import narrow_types
+
+    df = spark.createDataFrame([(2**40, -(2**40), 5)], "a long, b long, c long")
+    row = narrow_types(df, int32_columns=("a", "b")).first()
+    assert (row.a, row.b, row.c) == (2**31 - 1, -(2**31), 5)

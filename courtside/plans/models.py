@@ -49,8 +49,8 @@ def _rates(prefix: str, side: str) -> list:
     g = F.col(f"{side}_{prefix}_g")
     return [
         F.coalesce(F.try_divide(F.col(f"{side}_{prefix}_w"), g), F.lit(0.5)).alias(f"{side}_{prefix}_wpct"),
-        F.coalesce(F.try_divide(F.col(f"{side}_{prefix}_pf"), g), F.lit(None)).alias(f"{side}_{prefix}_off"),
-        F.coalesce(F.try_divide(F.col(f"{side}_{prefix}_pa"), g), F.lit(None)).alias(f"{side}_{prefix}_def"),
+        F.try_divide(F.col(f"{side}_{prefix}_pf"), g).alias(f"{side}_{prefix}_off"),
+        F.try_divide(F.col(f"{side}_{prefix}_pa"), g).alias(f"{side}_{prefix}_def"),
     ]
 
 
@@ -75,20 +75,17 @@ def game_features(games: DataFrame) -> DataFrame:
     rates = []
     for prefix in ("all", "ssn"):
         rates += _rates(prefix, "h") + _rates(prefix, "a")
-    games_played = [F.col(f"{s}_ssn_g").alias(f"{s}_ssn_g") for s in ("h", "a")]
-    out = joined.select(
-        "game_id", "season", "pts_home", "pts_away", "home_team_wins", *rates,
-        *[F.coalesce(c, F.lit(0.0)).alias(f"{s}_ssn_g") for c, s in zip(games_played, ("h", "a"))],
-    )
-    # League scoring before the game is approximated by the two teams' own means;
-    # unknown means fall back to the training-free neutral value 100.
+    season_games = [F.coalesce(F.col(f"{s}_ssn_g"), F.lit(0.0)).alias(f"{s}_ssn_g") for s in ("h", "a")]
+    out = joined.select("game_id", "season", "pts_home", "pts_away", "home_team_wins", *rates, *season_games)
+    # A team without earlier games gets the neutral scoring mean 100 (a fixed
+    # value, so nothing from the predicted games leaks into the features).
     filled = out
     for c in [c for c in out.columns if c.endswith("_off") or c.endswith("_def")]:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(100.0)))
     for side in ("h", "a"):
-        filled = filled.withColumn(f"{side}_form_wpct", _blend(side, "w", F.col(f"{side}_all_wpct")))
+        filled = filled.withColumn(f"{side}_form_wpct", _blend(side, "wpct", F.col(f"{side}_all_wpct")))
         all_margin = F.col(f"{side}_all_off") - F.col(f"{side}_all_def")
-        filled = filled.withColumn(f"{side}_form_margin", _blend(side, "margin", all_margin, joined_margin=True))
+        filled = filled.withColumn(f"{side}_form_margin", _blend(side, "margin", all_margin))
     return filled.withColumn("wpct_diff", F.col("h_form_wpct") - F.col("a_form_wpct")).withColumn(
         "margin_diff", F.col("h_form_margin") - F.col("a_form_margin")
     )
@@ -98,10 +95,14 @@ def game_features(games: DataFrame) -> DataFrame:
 FORM_PRIOR_GAMES = 10.0
 
 
-def _blend(side: str, what: str, prior, joined_margin: bool = False):
-    """Season-to-date rate shrunk toward the all-time rate by ``FORM_PRIOR_GAMES`` pseudo-games."""
+def _blend(side: str, kind: str, prior):
+    """Season-to-date win share (``kind`` 'wpct') or margin ('margin') shrunk toward ``prior``.
+
+    The all-time value counts as ``FORM_PRIOR_GAMES`` games, so early-season
+    form leans on history and later form on the season itself.
+    """
     games = F.col(f"{side}_ssn_g")
-    if joined_margin:
+    if kind == "margin":
         total = (F.col(f"{side}_ssn_off") - F.col(f"{side}_ssn_def")) * games
     else:
         total = F.col(f"{side}_ssn_wpct") * games

@@ -4,13 +4,14 @@ import sys
 
 import pytest
 from courtside.schema import RAW_SCHEMAS
-from courtside.session import build_session
+from courtside.session import build_session, work_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(app_name="courtside-tests", master="local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
+    work_dir(session)  # keeps the configured checkpoint folder; a private one only when none is set
     yield session
 
 

@@ -206,9 +206,19 @@ class StoredTables:
     games_details = property(lambda self: self.table("games_details"))
 
 
-def league_store(spark: SparkSession, target: str) -> ParquetStore:
-    """The folder of stored league tables; games are kept in one folder per season."""
-    return ParquetStore(spark, target, STORED_PARTITIONS)
+# Buckets of the stored games and box scores, both by game id.  Size them so
+# one bucket of box scores is a few hundred megabytes at the expected volume.
+GAME_BUCKETS = 16
+
+
+def league_store(spark: SparkSession, target: str, game_buckets: int = GAME_BUCKETS) -> ParquetStore:
+    """The folder of stored league tables.
+
+    Games are kept in one folder per season; games and box scores are both
+    bucketed by game id, so joining them needs no shuffle.
+    """
+    buckets = {"games": (game_buckets, ("game_id",)), "games_details": (game_buckets, ("game_id",))}
+    return ParquetStore(spark, target, STORED_PARTITIONS, buckets)
 
 
 def stored_from_dir(spark: SparkSession, data_dir: str) -> StoredTables:

@@ -135,3 +135,21 @@ def test_fill_before_key_check_uses_zero_team(spark):
     games = raw_frame(spark, "games", [{"game_id": 1, "team_id_home": None, "team_id_away": 0}])
     stored = load_games(games, load_teams(teams))
     assert stored.select(F.col("team_id_home")).first()[0] == 0
+
+
+def test_stored_games_and_box_scores_join_without_shuffle(spark, raw):
+    from courtside.plans.leaders import box_scores_with_week
+    from courtside.plans.load import league_store
+
+    target = new_run_dir(spark, "test-buckets")
+    normalising_load(spark, raw, target)
+    stored = StoredTables.from_store(league_store(spark, target))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = box_scores_with_week(stored)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

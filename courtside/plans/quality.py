@@ -20,11 +20,12 @@ from courtside.sources.raw import RawTables, read_raw, read_raw_as_delivered
 SCHEMA_CHECK_SCHEMA = "table_name string, column_name string, expected_type string, found_type string, ok boolean"
 
 
-def raw_schema_rows(tables: dict[str, DataFrame]) -> list[tuple]:
+def raw_schema_rows(tables: dict[str, DataFrame | T.StructType]) -> list[tuple]:
     """One entry per required column: (table, column, expected, found, ok); names ignore case."""
     rows = []
     for table, required in REQUIRED_COLUMNS.items():
-        fields = {f.name.lower(): f.dataType.simpleString().lower() for f in tables[table].schema.fields}
+        schema = tables[table] if isinstance(tables[table], T.StructType) else tables[table].schema
+        fields = {f.name.lower(): f.dataType.simpleString().lower() for f in schema.fields}
         for column, expected in required:
             found = fields.get(column.lower())
             rows.append((table, column, expected, found, found == expected))
@@ -32,7 +33,8 @@ def raw_schema_rows(tables: dict[str, DataFrame]) -> list[tuple]:
 
 
 def raw_schema_problems(raw: RawTables) -> list[str]:
-    tables = {t: raw.table(t) for t in REQUIRED_COLUMNS}
+    """Required columns missing or mistyped in the delivered files (or frames)."""
+    tables = {t: raw.delivered.get(t, raw.table(t).schema) for t in REQUIRED_COLUMNS}
     return [
         f"{t}.{c}: expected {e}, found {f or 'nothing'}" for t, c, e, f, ok in raw_schema_rows(tables) if not ok
     ]

@@ -153,3 +153,16 @@ def test_stored_games_and_box_scores_join_without_shuffle(spark, raw):
         assert joined.count() == 8
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_load_refuses_files_missing_a_column(spark, raw):
+    folder = new_run_dir(spark, "test-missing-column")
+    for table in ("teams", "players", "games", "games_details"):
+        df = raw.table(table)
+        if table == "games":
+            df = df.drop("pts_home")
+        df.write.parquet(f"{folder}/{table}.parquet")
+    delivered = RawTables.read(spark, folder)
+    assert delivered.games.schema["pts_home"].dataType.simpleString() == "double"
+    with pytest.raises(ValueError, match="pts_home"):
+        normalising_load(spark, delivered, new_run_dir(spark, "test-missing-column-target"))

@@ -74,23 +74,60 @@ def head_to_head_records(games: DataFrame) -> DataFrame:
     )
 
 
-def team_game_sequence(games: DataFrame) -> DataFrame:
-    """Each dated team-game with ``seq``, its 0-based position in the team's history.
+def number_in_order(rows: DataFrame, group: list[str], day: str = "game_date", tie: str = "game_id") -> DataFrame:
+    """Add ``seq``: each row's 0-based position within ``group`` ordered by ``day``, then ``tie``.
 
-    Positions come from per-(team, day) counts and running offsets over the
-    team's days (bounded by the calendar), plus a rank within the day, so no
-    step gathers a whole team's games in one task.
+    Positions come from per-(group, day) counts with running offsets over the
+    group's days (bounded by the calendar) plus a rank within the day, so no
+    step gathers a whole group's rows in one task.
     """
+    per_day = rows.groupBy(*group, day).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*group, day, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_day = Window.partitionBy(*group, day).orderBy(tie)
+    return rows.join(offsets, [*group, day]).withColumn(
+        "seq", (F.col("_offset") + F.row_number().over(in_day) - 1).cast("long")
+    ).drop("_offset")
+
+
+def team_game_sequence(games: DataFrame) -> DataFrame:
+    """Each dated team-game with ``seq``, its 0-based position in the team's history."""
     rows = team_games(games.filter(F.col("game_date_est").isNotNull())).select(
         "game_id", "team_id", F.col("game_date_est").alias("game_date"), "scored", "conceded"
     )
-    per_day = rows.groupBy("team_id", "game_date").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("team_id").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("team_id", "game_date", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    in_day = Window.partitionBy("team_id", "game_date").orderBy("game_id")
-    return rows.join(offsets, ["team_id", "game_date"]).withColumn(
-        "seq", (F.col("offset") + F.row_number().over(in_day) - 1).cast("long")
-    ).drop("offset")
+    return number_in_order(rows, ["team_id"])
+
+
+def team_streaks(games: DataFrame) -> DataFrame:
+    """Per team and season: dated games and the longest runs of consecutive wins and losses.
+
+    Games are ordered by date, then game id; a tie ends both runs.  A run is
+    an island of equal results: its rows share ``position among the team's
+    season games - position among the team's season games with that result``,
+    so runs come from two order numberings and an aggregation, with no
+    per-team sort of all its games.
+    """
+    rows = team_games(games.filter(F.col("game_date_est").isNotNull())).select(
+        "game_id",
+        "season",
+        "team_id",
+        F.col("game_date_est").alias("game_date"),
+        F.when(F.col("scored") > F.col("conceded"), "W")
+        .when(F.col("scored") < F.col("conceded"), "L")
+        .otherwise("T")
+        .alias("result"),
+    )
+    overall = number_in_order(rows, ["team_id", "season"]).withColumnRenamed("seq", "seq_all")
+    by_result = number_in_order(overall, ["team_id", "season", "result"]).withColumn(
+        "island", F.col("seq_all") - F.col("seq")
+    )
+    runs = by_result.groupBy("team_id", "season", "result", "island").agg(F.count(F.lit(1)).alias("length"))
+    longest = runs.groupBy("season", "team_id").agg(
+        F.coalesce(F.max(F.when(F.col("result") == "W", F.col("length"))), F.lit(0)).alias("longest_win_streak"),
+        F.coalesce(F.max(F.when(F.col("result") == "L", F.col("length"))), F.lit(0)).alias("longest_loss_streak"),
+        F.sum("length").alias("games"),
+    )
+    return longest.select("season", "team_id", "games", "longest_win_streak", "longest_loss_streak")
 
 
 def recent_form(games: DataFrame, window_games: int = 10) -> DataFrame:
@@ -240,3 +277,7 @@ def run_score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_standings_vs_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings_vs_records(read_raw(spark, data_dir, "ranking"), stored_from_dir(spark, data_dir).games)
+
+
+def run_team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return team_streaks(stored_from_dir(spark, data_dir).games)

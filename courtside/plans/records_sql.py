@@ -113,3 +113,21 @@ SELECT coalesce(s.season, r.season) AS season, coalesce(s.team_id, r.team_id) AS
                 AND s.standings_losses IS NOT DISTINCT FROM r.record_losses, false) AS agrees
 FROM snap s FULL JOIN rec r ON s.season = r.season AND s.team_id = r.team_id"""
 )
+
+TEAM_STREAKS_SQL = (
+    STORED_CTES
+    + _SIDES
+    + """, r AS (
+  SELECT season, team_id, game_date_est, game_id,
+         CASE WHEN scored > conceded THEN 'W' WHEN scored < conceded THEN 'L' ELSE 'T' END AS result
+  FROM sides WHERE game_date_est IS NOT NULL),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id, season ORDER BY game_date_est, game_id)
+          - row_number() OVER (PARTITION BY team_id, season, result ORDER BY game_date_est, game_id) AS island
+  FROM r),
+runs AS (SELECT season, team_id, result, island, count(*) AS length FROM n GROUP BY ALL)
+SELECT season, team_id, sum(length) AS games,
+       coalesce(max(length) FILTER (WHERE result = 'W'), 0) AS longest_win_streak,
+       coalesce(max(length) FILTER (WHERE result = 'L'), 0) AS longest_loss_streak
+FROM runs GROUP BY season, team_id"""
+)

@@ -64,3 +64,14 @@ def test_schema_check_flags_missing_and_mistyped(spark, raw):
     assert rows[("teams", "team_id")] == ("string", False)
     assert rows[("teams", "abbreviation")] == (None, False)
     assert rows[("games", "pts_home")] == ("double", True)
+
+
+def test_team_streaks_on_the_fixture(raw):
+    from courtside.plans.load import StoredTables
+    from courtside.plans.records import team_streaks
+
+    got = {(r.season, r.team_id): (r.games, r.longest_win_streak, r.longest_loss_streak)
+           for r in team_streaks(StoredTables.from_raw(raw).games).collect()}
+    # Team 1 in 2017: win, win, then a filled 0-0 tie; team 3: loss, win, tie.
+    assert got[(2017, 1)] == (3, 2, 0)
+    assert got[(2017, 3)] == (3, 1, 1)

@@ -230,21 +230,34 @@ def _row_key(cols: list[str]):
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 
 
+# Copies re-expanded per task when listing rejected duplicates.
+REJECT_EXPANSION_CHUNK = 100_000
+
+
 def _rejected_duplicates(valid: DataFrame, key: list[str]) -> DataFrame:
     """Valid rows that lose their key to an earlier (or identical) row, one row each.
 
     Copies are first collapsed to a count per (key, ingested_at), which is
-    combined on the map side; the losers are then re-expanded from counts.
+    combined on the map side.  The losers are re-expanded from those counts
+    in chunks of at most ``REJECT_EXPANSION_CHUNK`` rows; the chunk rows (one
+    per chunk) are spread over tasks first, so even a key delivered a huge
+    number of times is listed by many tasks in parallel.
     """
     counts = valid.groupBy(*key, "ingested_at").agg(F.count(F.lit(1)).alias("_n"))
     first = counts.groupBy(*key).agg(F.min("ingested_at").alias("_first_at"))
     losers = counts.join(first, key).withColumn(
         "_lost", F.when(F.col("ingested_at") > F.col("_first_at"), F.col("_n")).otherwise(F.col("_n") - 1)
     ).filter(F.col("_lost") > 0)
-    return losers.select(
+    chunk = F.lit(REJECT_EXPANSION_CHUNK)
+    chunks = losers.select(
         _row_key(key).alias("row_key"),
         "ingested_at",
-        F.explode(F.sequence(F.lit(1), F.col("_lost").cast("int"))).alias("_copy"),
+        "_lost",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_lost") - 1) / chunk).cast("int"))).alias("_chunk"),
+    ).withColumn("_size", F.least(chunk, F.col("_lost") - F.col("_chunk") * chunk))
+    spread = chunks.repartition("row_key", "ingested_at", "_chunk")
+    return spread.select(
+        "row_key", "ingested_at", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))).alias("_copy")
     ).drop("_copy")
 
 

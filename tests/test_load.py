@@ -166,3 +166,14 @@ def test_load_refuses_files_missing_a_column(spark, raw):
     assert delivered.games.schema["pts_home"].dataType.simpleString() == "double"
     with pytest.raises(ValueError, match="pts_home"):
         normalising_load(spark, delivered, new_run_dir(spark, "test-missing-column-target"))
+
+
+def test_rejected_copies_are_listed_one_per_row(spark, monkeypatch):
+    import courtside.plans.load as load_module
+    from conftest import raw_frame
+
+    monkeypatch.setattr(load_module, "REJECT_EXPANSION_CHUNK", 3)
+    at = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+    teams = raw_frame(spark, "teams", [{"team_id": 7, "abbreviation": "SEV", "ingested_at": at}] * 8)
+    rows = load_module._rejected_duplicates(teams.select("team_id", "ingested_at"), ["team_id"]).collect()
+    assert len(rows) == 7 and {r.row_key for r in rows} == {"7"}

@@ -344,7 +344,7 @@ def normalising_load(
     check_raw_schemas_or_raise(raw)
     window = window or ArrivalWindow()
     raw = RawTables(
-        raw.teams, raw.players, window.apply(raw.games), window.apply(raw.games_details), delivered=raw.delivered
+        raw.teams, raw.players, window.apply(raw.games), window.apply(raw.games_details), data_dir=raw.data_dir
     )
     store = league_store(spark, target)
     result: dict[str, tuple[int, int]] = {}

@@ -34,7 +34,8 @@ def raw_schema_rows(tables: dict[str, DataFrame | T.StructType]) -> list[tuple]:
 
 def raw_schema_problems(raw: RawTables) -> list[str]:
     """Required columns missing or mistyped in the delivered files (or frames)."""
-    tables = {t: raw.delivered.get(t, raw.table(t).schema) for t in REQUIRED_COLUMNS}
+    delivered = raw.delivered_schemas()
+    tables = {t: delivered[t] for t in REQUIRED_COLUMNS}
     return [
         f"{t}.{c}: expected {e}, found {f or 'nothing'}" for t, c, e, f, ok in raw_schema_rows(tables) if not ok
     ]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.schema import RAW_SCHEMAS
@@ -15,55 +14,44 @@ def raw_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def conform(delivered: DataFrame, schema: T.StructType) -> DataFrame:
-    """The declared columns of ``delivered``, found by name ignoring case and cast to their types.
-
-    A declared column the files lack comes back as nulls; loads check the
-    delivered schema first (see ``RawTables.delivered``) and refuse it.
-    """
-    by_name = {c.lower(): c for c in delivered.columns}
-    cols = []
-    for f in schema.fields:
-        source = by_name.get(f.name.lower())
-        col = F.col(f"`{source}`") if source is not None else F.lit(None)
-        if source is None or delivered.schema[source].dataType != f.dataType:
-            col = col.cast(f.dataType)
-        cols.append(col.alias(f.name))
-    return delivered.select(*cols)
-
-
 def read_raw_as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table with whatever schema its files carry."""
     return spark.read.parquet(raw_path(data_dir, table))
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one raw table in its declared layout (columns bind by name)."""
-    return conform(read_raw_as_delivered(spark, data_dir, table), RAW_SCHEMAS[table])
+    """Read one raw table with its declared schema (columns bind by name, no inference)."""
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(data_dir, table))
 
 
 @dataclass(frozen=True)
 class RawTables:
     """The raw inputs of a load, as lazily read DataFrames in the declared layout.
 
-    ``delivered`` keeps the schemas the files actually carry, so a load can
-    refuse a delivery that lacks a required column or has the wrong type.
+    ``data_dir`` remembers where the files are, so a load can check the
+    schemas the files actually carry (reading declared columns alone would
+    turn a missing column into nulls) and refuse a delivery that lacks a
+    required column or has the wrong type.
     """
 
     teams: DataFrame
     players: DataFrame
     games: DataFrame
     games_details: DataFrame
-    delivered: dict[str, T.StructType] = field(default_factory=dict, compare=False)
+    data_dir: str | None = field(default=None, compare=False)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         names = ("teams", "players", "games", "games_details")
-        delivered = {t: read_raw_as_delivered(spark, data_dir, t) for t in names}
-        return cls(
-            *(conform(delivered[t], RAW_SCHEMAS[t]) for t in names),
-            delivered={t: df.schema for t, df in delivered.items()},
-        )
+        return cls(*(read_raw(spark, data_dir, t) for t in names), data_dir=data_dir)
+
+    def delivered_schemas(self) -> dict[str, T.StructType]:
+        """Schemas of the delivered files (or of the frames when built in memory)."""
+        names = ("teams", "players", "games", "games_details")
+        if self.data_dir is None:
+            return {t: self.table(t).schema for t in names}
+        spark = self.teams.sparkSession
+        return {t: read_raw_as_delivered(spark, self.data_dir, t).schema for t in names}
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

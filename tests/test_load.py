@@ -164,6 +164,7 @@ def test_load_refuses_files_missing_a_column(spark, raw):
         df.write.parquet(f"{folder}/{table}.parquet")
     delivered = RawTables.read(spark, folder)
     assert delivered.games.schema["pts_home"].dataType.simpleString() == "double"
+    assert "pts_home" not in delivered.delivered_schemas()["games"].fieldNames()
     with pytest.raises(ValueError, match="pts_home"):
         normalising_load(spark, delivered, new_run_dir(spark, "test-missing-column-target"))
 

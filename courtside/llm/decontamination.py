@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import folded_words, map_texts
+from courtside.llm.texts import folded_words, map_texts, rewrite_texts
 
 WINDOW = 10
 #: Benchmark text that one pass over the documents searches for; more text means more passes.
@@ -240,6 +240,20 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*left, text[at:]])
 
 
+def remove_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The same documents without the passages that stand in ``items``; clean texts stay as they are."""
+    for block in blocks(items):
+        phrases = docs.sparkSession.sparkContext.broadcast(block)
+
+        def clean(texts: list[str], phrases=phrases) -> list[str]:
+            sizes, hit, _ = phrases.value.search(texts)
+            starts = np.cumsum([0, *(n + 1 for n in sizes)])
+            return [without_spans(t, merged(hit[a : a + n])) for t, a, n in zip(texts, starts[:-1], sizes, strict=True)]
+
+        docs = rewrite_texts(docs, clean)
+    return docs
+
+
 def run_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that stand in benchmark windows, and the items they come from."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

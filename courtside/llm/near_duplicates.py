@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.components import components, written
-from courtside.llm.texts import map_texts
+from courtside.llm.texts import hashed_words, map_texts, mixed
 
 WORDS, PERCENT = 5, 80
 #: Minwise tokens per document, and how many of them each node chooses at its first levels.
@@ -29,67 +29,52 @@ TREES = 3
 AGREEING = 88
 #: Bits of the filter that finds the texts of linked documents; with more links it only lets more by.
 FILTER_BITS = 24
-KEPT_WORDS = 300_000
+FACTORS = np.random.default_rng(5).integers(0, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
-_RANDOM = np.random.default_rng(5)
-FACTORS = _RANDOM.integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+def shingles(texts: list[str], size: int) -> list[np.ndarray]:
+    """Of each text, hashes of the distinct runs of ``size`` words, sorted; of all if they are fewer."""
+    found = []
+    for words in hashed_words(texts, lower=True):
+        length = min(size, len(words))
+        runs = words[: len(words) - length + 1].copy() if length else words
+        for i in range(1, length):
+            runs = mixed(runs) + words[i : len(words) - length + 1 + i]
+        found.append(np.unique(mixed(runs)))
+    return found
 
-class WordHashes(dict):
-    """Words' 64-bit hashes, of which a task keeps a bounded number."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
+def minwise(known: np.ndarray) -> np.ndarray:
+    """For each of ``TOKENS`` orders of all hashes, the first of these."""
+    high = (known >> np.uint64(32)).astype(np.uint32)
+    least = [(high[i : i + 256, None] * FACTORS).min(0) for i in range(0, len(high), 256)]
+    return np.min(least, axis=0) if least else np.zeros(TOKENS, np.uint32)
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(29))
-
-
-def shingles(text: str, size: int, hashes: WordHashes) -> np.ndarray:
-    """Hashes of the distinct runs of ``size`` words, sorted; of all words if they are fewer."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    if not len(found):
-        return found
-    size = min(size, len(found))
-    total = found[: len(found) - size + 1].copy()
-    for i in range(1, size):
-        total = mixed(total) + found[i : len(found) - size + 1 + i]
-    return np.unique(mixed(total))
-
-
-def paths(tokens: np.ndarray, depth: int) -> np.ndarray:
-    """The leaves that a document with these minwise tokens reaches in all trees."""
-    nodes = mixed(np.arange(1, TREES + 1, dtype=np.uint64))
+def leaves(tokens: np.ndarray, depth: int) -> np.ndarray:
+    """The leaves of all trees that each row of minwise tokens reaches."""
+    tokens, rows = tokens.astype(np.uint64), np.arange(len(tokens))[:, None]
+    nodes = np.tile(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), (len(tokens), 1))
     for level in range(depth):
-        wide = CHOSEN if level < 4 or level % 4 == 0 else 1
-        turns = np.arange(1, wide + 1, dtype=np.uint64)
-        nodes = mixed(nodes[:, None] + turns * np.uint64(0xD1B54A32D192ED03)).ravel()
-        nodes = mixed(nodes ^ tokens[(nodes % np.uint64(TOKENS)).astype(np.int64)])
-    return np.unique(nodes)
+        turns = np.arange(1, 1 + (CHOSEN if level < 4 or level % 4 == 0 else 1), dtype=np.uint64)
+        nodes = mixed(nodes[:, :, None] + turns * np.uint64(0xD1B54A32D192ED03)).reshape(len(tokens), -1)
+        nodes = mixed(nodes ^ tokens[rows, (nodes % np.uint64(TOKENS)).astype(np.int64)])
+    return nodes
 
 
 def sketches(docs: DataFrame, words: int, depth: int) -> DataFrame:
-    hashes = WordHashes()
+    """What the join needs of each document: the size and a digest of its set, a sketch, its leaves."""
 
     def sketch(texts: list[str]) -> dict:
-        found = {"n_shingles": [], "digest": [], "sketch": [], "leaves": []}
-        for text in texts:
-            known = shingles(text, words, hashes)
-            found["n_shingles"].append(len(known))
-            found["digest"].append(xxhash.xxh3_128_digest(known.tobytes()))
-            tokens = np.zeros(TOKENS, np.uint64)
-            for i in range(0, len(known), 2048):
-                least = (known[i : i + 2048, None] * FACTORS).min(0)
-                tokens = np.minimum(tokens, least) if i else least
-            found["sketch"].append((mixed(tokens) & np.uint64(255)).astype(np.uint8).tobytes())
-            found["leaves"].append(paths(tokens, depth).view(np.int64) if len(known) else [])
-        return found
+        sets = shingles(texts, words)
+        tokens = np.stack([minwise(known) for known in sets])
+        short = (mixed(tokens.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+        return {
+            "n_shingles": [len(known) for known in sets],
+            "digest": [xxhash.xxh3_128_digest(known.tobytes()) for known in sets],
+            "sketch": [row.tobytes() for row in short],
+            "leaves": list(leaves(tokens, depth).view(np.int64)),
+        }
 
     schema = "n_shingles long, digest binary, sketch binary, leaves array<long>"
     return map_texts(docs, sketch, schema, ["doc_id"]).select("document.doc_id", "n_shingles", "digest", "sketch", "leaves")
@@ -99,8 +84,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     """The pairs ``a``, ``b`` of documents whose full sets are similar enough."""
     place = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    rows = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(id), 64) AS INT))")).alias("bits"))
-    filled = rows.toPandas()
+    bit = F.expr("shiftleft(1L, CAST(pmod(xxhash64(id), 64) AS INT))")
+    filled = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[filled["word"]] = filled["bits"]
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
@@ -114,17 +99,16 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).alias("place"))
     texts = written(texts.mapInArrow(linked, texts.schema).select("doc_id", "text"), "texts")
     both = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b")
-    hashes = WordHashes()
 
     def compare(batches):
         for batch in batches:
             kept, last = [], (None, None)
             for a, one, other in zip(*[batch.column(c).to_pylist() for c in ("a", "text_a", "text_b")], strict=True):
                 if last[0] != a:
-                    last = a, shingles(one or "", words, hashes)
-                x, y = last[1], shingles(other or "", words, hashes)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                    last = a, shingles([one or ""], words)[0]
+                (known,) = shingles([other or ""], words)
+                shared = len(np.intersect1d(last[1], known, assume_unique=True))
+                kept.append(100 * shared >= percent * (len(last[1]) + len(known) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return written(both.mapInArrow(compare, pairs.select("a", "b").schema), "confirmed")
@@ -157,7 +141,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     sets = written(first.select("id", "digest", "own.*"), "sets")
     same = known.join(sets.select("digest", "id"), "digest").where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
-    members = sets.select("id", F.explode("leaves").alias("leaf"))
+    members = sets.select("id", F.explode(F.array_distinct("leaves")).alias("leaf"))
     shared = members.groupBy("leaf").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = written(members.join(shared, "leaf"), "leaves")
     stars = members.where("id != first").groupBy(F.col("id").alias("b")).agg(F.mode("first").alias("a"))

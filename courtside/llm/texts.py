@@ -23,6 +23,33 @@ def folded_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(FOLDED).split()
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, each changed so that all its bits depend on all others."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
+
+
+BYTES = mixed(np.arange(1, 257, dtype=np.uint64) << np.uint64(20))
+SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def hashed_words(texts: list[str], lower: bool = False) -> list[np.ndarray]:
+    """64-bit hashes of each text's words, which ASCII white space parts; ``lower`` folds A-Z."""
+    raw = [t.encode("utf-8", "surrogatepass") for t in texts]
+    joined = b" ".join([*raw, b""])
+    letters = np.frombuffer(joined.lower() if lower else joined, np.uint8)
+    at = np.flatnonzero(~SPACES[letters])
+    first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+    if not len(first):
+        return [np.zeros(0, np.uint64) for _ in texts]
+    starts, sizes = at[first], np.diff(first, append=len(at))
+    place = at - np.repeat(starts, sizes)
+    factors = mixed(np.arange(1, int(sizes.max()) + 1, dtype=np.uint64)) | np.uint64(1)
+    found = mixed(np.add.reduceat(BYTES[letters[at]] * factors[place], first))
+    ends = np.searchsorted(starts, np.cumsum([len(x) + 1 for x in raw]))
+    return np.split(found, ends[:-1])
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with at most ``SLICE_BYTES`` of text, or one longer text."""
     for batch in batches:
@@ -64,6 +91,13 @@ def map_texts(
     return rows.mapInArrow(run, out)
 
 
+def rewrite_texts(docs: DataFrame, function: Callable[[list[str]], list[str]]) -> DataFrame:
+    """The same rows and columns with each ``text`` as ``function`` returns it; null stays null."""
+    found = map_texts(docs, lambda texts: {"new": function(texts)}, "new string")
+    new = F.when(F.col("document")["text"].isNotNull(), F.col("new")).alias("text")
+    return found.select([new if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
+
+
 def gather(rows: DataFrame, function: Callable[..., dict], schema: str) -> DataFrame:
     """What ``function`` makes of each slice of rows: any number of rows with the columns of ``schema``.
 

@@ -1,7 +1,8 @@
-"""Connected components of links that may be as many as there are documents."""
+"""Links between documents: their connected components, and filters of bounded size for their ids."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,26 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class BitFilter:
+    """Tells which numbers may be in a set: all that are, and few others while it has room.
+
+    Its size is fixed, so it can go to every executor.  A set that overfills it lets more numbers by,
+    which costs time but changes no result that an exact step confirms.
+    """
+
+    def __init__(self, numbers: DataFrame, column: str, bits: int = 24):
+        self.bits = bits
+        place = F.shiftrightunsigned(column, 64 - bits)
+        bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned({column}, {64 - bits}) & 63 AS INT))")
+        filled = numbers.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("set")).toPandas()
+        self.words = np.zeros(1 << (bits - 6), np.uint64)
+        self.words[filled["word"].to_numpy(np.int64)] = filled["set"].to_numpy(np.int64).view(np.uint64)
+
+    def may_hold(self, numbers: np.ndarray) -> np.ndarray:
+        place = numbers.view(np.uint64) >> np.uint64(64 - self.bits)
+        return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` of every linked vertex and ``component``, the smallest id that it reaches.
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.components import components, written
+from courtside.llm.components import BitFilter, components, written
 from courtside.llm.texts import hashed_words, map_texts, mixed
 
 WORDS, PERCENT = 5, 80
@@ -27,8 +27,7 @@ TOKENS, CHOSEN = 128, 2
 TREES = 3
 #: A pair is worth a look at its full sets if so many tokens agree: three deviations below 80 %.
 AGREEING = 88
-#: Bits of the filter that finds the texts of linked documents; with more links it only lets more by.
-FILTER_BITS = 24
+
 FACTORS = np.random.default_rng(5).integers(0, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -82,21 +81,14 @@ def sketches(docs: DataFrame, words: int, depth: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of documents whose full sets are similar enough."""
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    bit = F.expr("shiftleft(1L, CAST(pmod(xxhash64(id), 64) AS INT))")
-    filled = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[filled["word"]] = filled["bits"]
-    wanted = docs.sparkSession.sparkContext.broadcast(bits)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("place"))
+    wanted = docs.sparkSession.sparkContext.broadcast(BitFilter(ids, "place"))
 
     def linked(batches):
         for batch in batches:
-            place = batch.column("place").to_numpy()
-            kept = (wanted.value[place >> 6] >> (place & 63)) & 1
-            yield batch.filter(pa.array(kept.astype(bool)))
+            yield batch.filter(pa.array(wanted.value.may_hold(batch.column("place").to_numpy())))
 
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).alias("place"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
     texts = written(texts.mapInArrow(linked, texts.schema).select("doc_id", "text"), "texts")
     both = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b")
 

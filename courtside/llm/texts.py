@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 #: Texts handed over at once hold about so many bytes, so a task's memory does not follow its rows.
 SLICE_BYTES = 6_000_000
+#: Labels of up to so many documents are sent to every executor (16 bytes each); more are shuffled.
+SENT_LABELS = 4_000_000
 #: Each byte of UTF-8 as folded_words() reads it: ASCII other than letters and digits parts words.
 FOLDED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
@@ -118,3 +120,16 @@ def gather(rows: DataFrame, function: Callable[..., dict], schema: str) -> DataF
 def in_part(doc_id: Column, parts: int, part: int) -> Column:
     """Whether the crc32 of the id as text leaves ``part`` modulo ``parts``; false for null ids."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(False))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id``, ``text`` and a label of 0 or 1; the higher one where an id has both."""
+    labels = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias(label))
+    way = "broadcast" if labels.count() <= SENT_LABELS else "merge"
+    return docs.select("doc_id", "text").join(labels.hint(way), "doc_id")
+
+
+def spread_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows at most, chosen by a hash of ``doc_id``."""
+    every = -(-rows.select("doc_id").count() // size) or 1
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import folded_words, gather, in_part, map_texts
+from courtside.llm.texts import folded_words, gather, in_part, labelled, map_texts, spread_sample
 
 #: An expression needs so many occurrences in the smaller class to get counts of its own there.
 DISCOUNT = 3
@@ -27,8 +27,6 @@ LEAST_SHARE = 5e-6
 RARE = 64
 #: Labelled documents that the last step, a logistic curve over two numbers, is fitted on.
 CURVE_ROWS = 20_000
-#: Labels of up to so many documents are sent to every executor (16 bytes each); more are shuffled.
-SENT_LABELS = 4_000_000
 THRESHOLD = 0.7
 #: Bits of a word's number, enough for all words that LEAST_SHARE lets in, and of a context.
 WORD_BITS, CONTEXT_BITS = 19, 20
@@ -103,13 +101,6 @@ class ToxicityModel:
             self.curve = self.curve + np.linalg.solve(curvature, slope)
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their label; small label tables go to the documents instead of being shuffled."""
-    labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    way = "broadcast" if labels.count() <= SENT_LABELS else "merge"
-    return docs.select("doc_id", "text").join(labels.hint(way), "doc_id")
-
-
 def count_words(rows: DataFrame) -> DataFrame:
     """How often each word occurs in ordinary and in toxic texts."""
 
@@ -149,7 +140,7 @@ def count_pairs(rows: DataFrame, words: dict[bytes, int]) -> DataFrame:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Models of all labelled texts.  Without texts of both classes, every score is next to 0."""
-    rows = labelled(docs, labels)
+    rows = labelled(docs, labels, "toxic")
     counted = count_words(rows).persist()
     sums = np.array(counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in CLASSES]).first(), float)
     if not sums.all():
@@ -168,8 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     pairs.unpersist()
     model = ToxicityModel(words, before, after, common)
 
-    every = F.greatest(F.lit(1), F.ceil(F.lit(rows.select("doc_id").count() / CURVE_ROWS)))
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), every) == 0)
+    sample = spread_sample(rows, CURVE_ROWS)
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def weigh(text: list[str], toxic: list[int]) -> dict:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.components import BitFilter, written
+from courtside.llm.components import BitFilter
 from courtside.llm.texts import gather, hashed_words
 
 #: Words of a passage, and of the prefixes that the tree starts with.
@@ -69,7 +69,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
             found["place"].append((starts << 32) + zlib.crc32(one.encode("utf-8", "surrogatepass")))
         return {"passage": np.concatenate(found["passage"]).view(np.int64), "doc_id": found["doc_id"], "place": np.concatenate(found["place"])}
 
-    leaves = written(gather(known, suffixes, "passage long, doc_id long, place long"), "suffixes")
+    leaves = gather(known, suffixes, "passage long, doc_id long, place long")
     first = leaves.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     again = leaves.hint("merge").join(first.select("passage", "first"), "passage").where("doc_id > first")
     version = F.col("place").bitwiseAND(0xFFFFFFFF).alias("version")

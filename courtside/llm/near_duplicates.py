@@ -3,8 +3,8 @@
 Every document walks down the same random trees.  At each node it follows the branches of a few
 minwise tokens that the node chooses, so similar documents often take the same path and others
 soon part.  Documents that end in one leaf are compared, first by sketches, then on full sets.
-Leaves of any size stay affordable: all members meet the leaf's first document, and only those that
-are not yet in one component with the others are compared with everyone there.
+Leaves of any size stay affordable: all members meet the leaf's first document, and only who
+is not yet in one component with the others is compared with everyone there, in blocks if need be.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ TOKENS, CHOSEN = 128, 2
 TREES = 3
 #: A pair is worth a look at its full sets if so many tokens agree: three deviations below 80 %.
 AGREEING = 88
+#: Members of a leaf up to which all pairs are listed; documents in a block of a larger one.
+LEAF, BLOCK = 64, 1000
 
 FACTORS = np.random.default_rng(5).integers(0, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -79,17 +82,22 @@ def sketches(docs: DataFrame, words: int, depth: int) -> DataFrame:
     return map_texts(docs, sketch, schema, ["doc_id"]).select("document.doc_id", "n_shingles", "digest", "sketch", "leaves")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of documents whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("place"))
-    wanted = docs.sparkSession.sparkContext.broadcast(BitFilter(ids, "place"))
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents whose ``id`` is listed, and perhaps of a few more."""
+    places = ids.select(F.xxhash64("id").alias("place"))
+    wanted = docs.sparkSession.sparkContext.broadcast(BitFilter(places, "place"))
 
     def linked(batches):
         for batch in batches:
             yield batch.filter(pa.array(wanted.value.may_hold(batch.column("place").to_numpy())))
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
-    texts = written(texts.mapInArrow(linked, texts.schema).select("doc_id", "text"), "texts")
+    return written(texts.mapInArrow(linked, texts.schema).select("doc_id", "text"), "texts")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of documents whose full sets are similar enough."""
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs)
     both = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b")
 
     def compare(batches):
@@ -139,18 +147,67 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     stars = members.where("id != first").groupBy(F.col("id").alias("b")).agg(F.mode("first").alias("a"))
     links = confirmed(with_sketches(stars, sets), docs, words, percent)
 
-    found = components(links)
-    labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_ = labelled.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = written(labelled.join(open_, "leaf").select("leaf", "id", "component"), "left")
-    pairs = left.toDF("leaf", "a", "x").join(left.toDF("leaf", "b", "y"), "leaf").where("x < y").select("a", "b").distinct()
+    left = unsettled(members, components(links))
+    few = left.where(F.col("n") <= LEAF).select("leaf", "id", "component")
+    pairs = few.toDF("leaf", "a", "x").join(few.toDF("leaf", "b", "y"), "leaf").where("x < y").select("a", "b").distinct()
     more = confirmed(with_sketches(pairs, sets), docs, words, percent)
-    found = components(links.select("a", "b").union(more.select("a", "b")).union(same))
+    crowd = crowd_links(left.where(F.col("n") > LEAF), docs, words, percent)
+    found = components(links.union(more).union(crowd).union(same))
     return rows.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
+def unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members and their components in leaves that hold more than one, with the leaf's size."""
+    labelled = members.drop("n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    leaf = labelled.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    return written(labelled.join(leaf.where("low != high"), "leaf").select("leaf", "id", "component", "n"), "left")
+
+
+def crowd_links(left: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between components in large leaves, found on full sets without a row for each pair.
+
+    Leaves with the same largest component form one crowd, as copies meet in many leaves.  Everyone
+    outside that component is compared with everyone in the crowd, a block of each at a time.
+    """
+    parts = left.groupBy("leaf", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("leaf").agg(F.max_by("component", F.struct("n", "component")).alias("crowd"))
+    crowds = written(left.join(largest, "leaf").select("crowd", "id", "component").distinct(), "crowds")
+    blocks = crowds.groupBy("crowd").agg(
+        F.ceil(F.count("*") / BLOCK).alias("all"), F.ceil(F.count_if(F.col("component") != F.col("crowd")) / BLOCK).alias("outside")
+    )
+    crowds, turn = crowds.join(blocks, "crowd"), F.xxhash64("id")
+    asking = crowds.where("component != crowd").select(
+        "*", F.lit(True).alias("asks"), F.pmod(turn, "outside").alias("row"), F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("column")
+    )
+    asked = crowds.select(
+        "*", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("row"), F.pmod(turn, "all").alias("column")
+    )
+    texts = texts_of(crowds.select("id"), docs).withColumnRenamed("doc_id", "id")
+    rows = asking.union(asked).select("crowd", "row", "column", "id", "component", "asks").join(texts.hint("merge"), "id")
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        asks, others = block[block["asks"]], block[~block["asks"]]
+        known = shingles(others["text"].fillna("").tolist(), words)
+        sizes, found = np.array([len(x) for x in known]), []
+        hashes, owner = np.concatenate([*known, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(known)), sizes)
+        order = np.argsort(hashes)
+        hashes, owner = hashes[order], owner[order]
+        ids, component = others["id"].to_numpy(), others["component"].to_numpy()
+        for one, own, own_component in zip(shingles(asks["text"].fillna("").tolist(), words), asks["id"], asks["component"], strict=True):
+            low, high = np.searchsorted(hashes, one), np.searchsorted(hashes, one, "right")
+            sums = np.cumsum(high - low)
+            at = np.repeat(low - sums + high - low, high - low) + np.arange(sums[-1] if len(sums) else 0)
+            shared = np.bincount(owner[at], minlength=len(ids))
+            alike = (100 * shared >= percent * (len(one) + sizes - shared)) & (component != own_component)
+            # One link to each component is as good as all of them.
+            found += [(own, ids[alike][i]) for i in np.unique(component[alike], return_index=True)[1]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return written(rows.groupBy("crowd", "row", "column").applyInPandas(compare, "a long, b long"), "crowd_links")
+
+
 def with_sketches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     one, other = sets.select("id", "sketch").toDF("a", "one"), sets.select("id", "sketch").toDF("b", "other")
     return written(agreeing(pairs.select("a", "b").join(one, "a").join(other, "b")), "pairs")

@@ -102,24 +102,27 @@ def detail_candidates(raw_details: DataFrame) -> DataFrame:
     return fill_nulls_by_type(raw_details)
 
 
-def foreign_key_filter(raw_details: DataFrame, games: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+def foreign_key_filter(
+    raw_details: DataFrame, games: DataFrame, players: DataFrame | None, teams: DataFrame
+) -> DataFrame:
     """Filled box-score rows whose game, player and team are stored (no deduplication).
 
+    Without ``players`` their check is left out: players derived from these
+    very box scores hold every id in them.
+
     The team check is a broadcast of the bounded franchise list; the game
     and player checks are shuffled semi joins that adaptive execution turns
     into broadcasts only when the measured parent is small.
     """
-    return keep_with_parents(
-        detail_candidates(raw_details),
-        [
-            ("team_id", teams, "team_id", True),
-            ("player_id", players, "player_id", False),
-            ("game_id", games, "game_id", False),
-        ],
-    ).select(*raw_details.columns)
+    parents = [("team_id", teams, "team_id", True), ("game_id", games, "game_id", False)]
+    if players is not None:
+        parents.insert(1, ("player_id", players, "player_id", False))
+    return keep_with_parents(detail_candidates(raw_details), parents).select(*raw_details.columns)
 
 
-def load_games_details(raw_details: DataFrame, games: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+def load_games_details(
+    raw_details: DataFrame, games: DataFrame, players: DataFrame | None, teams: DataFrame
+) -> DataFrame:
     """One row per (game, player): the earliest valid delivery, nulls filled."""
     kept = foreign_key_filter(raw_details, games, players, teams).drop(*STORED_SPECS["games_details"].dropped)
     return first_per_key(kept, ["game_id", "player_id"], ["ingested_at"]).drop("ingested_at")
@@ -194,9 +197,7 @@ class StoredTables:
         if name == "games":
             return load_games(raw.games, self.key_set("teams"))
         if name == "games_details":
-            return load_games_details(
-                raw.games_details, self.key_set("games"), self.key_set("players"), self.key_set("teams")
-            )
+            return load_games_details(raw.games_details, self.key_set("games"), None, self.key_set("teams"))
         raise KeyError(name)
 
     teams = property(lambda self: self.table("teams"))
@@ -206,19 +207,9 @@ class StoredTables:
     games_details = property(lambda self: self.table("games_details"))
 
 
-# Buckets of the stored games and box scores, both by game id.  Size them so
-# one bucket of box scores is a few hundred megabytes at the expected volume.
-GAME_BUCKETS = 16
-
-
-def league_store(spark: SparkSession, target: str, game_buckets: int = GAME_BUCKETS) -> ParquetStore:
-    """The folder of stored league tables.
-
-    Games are kept in one folder per season; games and box scores are both
-    bucketed by game id, so joining them needs no shuffle.
-    """
-    buckets = {"games": (game_buckets, ("game_id",)), "games_details": (game_buckets, ("game_id",))}
-    return ParquetStore(spark, target, STORED_PARTITIONS, buckets)
+def league_store(spark: SparkSession, target: str) -> ParquetStore:
+    """The folder of stored league tables, with games in one folder per season."""
+    return ParquetStore(spark, target, STORED_PARTITIONS)
 
 
 def stored_from_dir(spark: SparkSession, data_dir: str) -> StoredTables:

@@ -23,26 +23,21 @@ TRAIN_SEASONS = (2012, 2020)
 TEST_SEASON = 2021
 
 
-def team_form_before(games: DataFrame) -> DataFrame:
-    """Per team and game day: totals over the team's games on earlier days.
+def team_form_before(games: DataFrame, prefix: str, *keys: str) -> DataFrame:
+    """Per ``keys`` and game day: games, wins, points scored and conceded on earlier days.
 
-    Columns: team_id, game_date, then all-time and season-to-date prior
-    games, wins, points scored and conceded.
+    There is one row for each day, so games of the same day never count for each other.
     """
     sides = team_games(games.filter(F.col("game_date_est").isNotNull()))
-    daily = sides.groupBy("team_id", "season", F.col("game_date_est").alias("game_date")).agg(
+    daily = sides.groupBy(*keys, F.col("game_date_est").alias("game_date")).agg(
         F.count(F.lit(1)).alias("g"),
         F.count_if(F.col("scored") > F.col("conceded")).alias("w"),
         F.sum("scored").alias("pf"),
         F.sum("conceded").alias("pa"),
     )
-    ever = Window.partitionBy("team_id").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
-    season = Window.partitionBy("team_id", "season").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
-    cols = []
-    for prefix, w in (("all", ever), ("ssn", season)):
-        for c in ("g", "w", "pf", "pa"):
-            cols.append(F.coalesce(F.sum(c).over(w), F.lit(0)).cast("double").alias(f"{prefix}_{c}"))
-    return daily.select("team_id", "game_date", *cols)
+    before = Window.partitionBy(*keys).orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.coalesce(F.sum(c).over(before), F.lit(0)).cast("double").alias(f"{prefix}_{c}") for c in ("g", "w", "pf", "pa")]
+    return daily.select(*keys, "game_date", *sums)
 
 
 def _rates(prefix: str, side: str) -> list:
@@ -56,22 +51,16 @@ def _rates(prefix: str, side: str) -> list:
 
 def game_features(games: DataFrame) -> DataFrame:
     """One row per stored game with both teams' pre-game form (neutral values when unknown)."""
-    form = team_form_before(games)
-
-    def side(name: str, team_col: str) -> DataFrame:
-        renamed = form.select(
-            F.col("team_id").alias(team_col),
-            F.col("game_date").alias("game_date_est"),
-            *[F.col(c).alias(f"{name}_{c}") for c in form.columns if c not in ("team_id", "game_date")],
-        )
-        return renamed
-
-    base = games.select(
+    ever = team_form_before(games, "all", "team_id")
+    season = team_form_before(games, "ssn", "team_id", "season")
+    joined = games.select(
         "game_id", "season", "game_date_est", "team_id_home", "team_id_away", "pts_home", "pts_away", "home_team_wins"
     )
-    joined = base.join(side("h", "team_id_home"), ["team_id_home", "game_date_est"], "left").join(
-        side("a", "team_id_away"), ["team_id_away", "game_date_est"], "left"
-    )
+    for name, team in (("h", "team_id_home"), ("a", "team_id_away")):
+        for form, keys in ((ever, []), (season, ["season"])):
+            names = {"team_id": team, "game_date": "game_date_est", "season": "season"}
+            renamed = form.select([F.col(c).alias(names.get(c, f"{name}_{c}")) for c in form.columns])
+            joined = joined.join(renamed, [team, "game_date_est", *keys], "left")
     rates = []
     for prefix in ("all", "ssn"):
         rates += _rates(prefix, "h") + _rates(prefix, "a")
@@ -142,18 +131,20 @@ def score_model(games: DataFrame, train: tuple[int, int] = TRAIN_SEASONS, test:
     played = (F.col("pts_home") != 0) | (F.col("pts_away") != 0)
     training, testing = _split(game_features(games), train, test)
     training, testing = training.filter(played), testing.filter(played)
-    predictions = testing.select("game_id")
     for side, cols in SCORE_FEATURES.items():
-        label = f"pts_{side}"
         pipeline = Pipeline(
             stages=[
-                VectorAssembler(inputCols=cols, outputCol="features"),
-                LinearRegression(featuresCol="features", labelCol=label, regParam=0.1, predictionCol="p"),
+                VectorAssembler(inputCols=cols, outputCol=f"{side}_features"),
+                LinearRegression(
+                    featuresCol=f"{side}_features",
+                    labelCol=f"pts_{side}",
+                    regParam=0.1,
+                    predictionCol=f"{side}_pts_pred",
+                ),
             ]
         )
-        fitted = pipeline.fit(training).transform(testing).select("game_id", F.col("p").alias(f"{side}_pts_pred"))
-        predictions = predictions.join(fitted, "game_id")
-    return predictions
+        testing = pipeline.fit(training).transform(testing)
+    return testing.select("game_id", *[f"{side}_pts_pred" for side in SCORE_FEATURES])
 
 
 # ---------------------------------------------------------------- jobs

@@ -1,4 +1,4 @@
-"""Team ratings: simple rating system (SRS), Elo, and a fitted Pythagorean exponent."""
+"""Team ratings: simple rating system (SRS) and a fitted Pythagorean exponent."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from courtside.plans.load import stored_from_dir
 from courtside.plans.records import team_games, team_season_records
-from courtside.session import new_run_dir
 
 # ---------------------------------------------------------------- SRS
 SRS_SCHEMA = T.StructType(
@@ -87,121 +86,6 @@ def srs_ratings(games: DataFrame) -> DataFrame:
     return pairs.groupBy("season").applyInPandas(_solve_season, SRS_SCHEMA)
 
 
-# ---------------------------------------------------------------- Elo
-ELO_START = 1500.0
-ELO_K = 20.0
-ELO_HOME_EDGE = 100.0
-# Games per sequential step of the Elo pass; one step is one task.
-ELO_CHUNK_GAMES = 250_000
-
-ELO_SCHEMA = T.StructType(
-    [
-        T.StructField("game_id", T.LongType()),
-        T.StructField("home_elo_before", T.DoubleType()),
-        T.StructField("away_elo_before", T.DoubleType()),
-        T.StructField("home_elo_after", T.DoubleType()),
-        T.StructField("away_elo_after", T.DoubleType()),
-        T.StructField("home_team", T.LongType()),
-        T.StructField("away_team", T.LongType()),
-        T.StructField("game_date", T.DateType()),
-    ]
-)
-
-
-def _elo_pass(start: dict[int, float], k: float, edge: float):
-    def run(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values(["game_date", "game_id"], kind="mergesort")
-        ratings = dict(start)
-        out = np.zeros((len(chunk), 4))
-        rows = chunk[["team_id_home", "team_id_away", "pts_home", "pts_away"]].itertuples(index=False)
-        for i, (home, away, ph, pa) in enumerate(rows):
-            rh, ra = ratings.get(home, ELO_START), ratings.get(away, ELO_START)
-            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh - edge) / 400.0))
-            score = 1.0 if ph > pa else (0.5 if ph == pa else 0.0)
-            delta = k * (score - expected)
-            ratings[home] = rh + delta
-            ratings[away] = ratings.get(away, ELO_START) - delta
-            out[i] = (rh, ra, ratings[home], ratings[away])
-        return pd.DataFrame(
-            {
-                "game_id": chunk["game_id"].to_numpy(),
-                "home_elo_before": out[:, 0],
-                "away_elo_before": out[:, 1],
-                "home_elo_after": out[:, 2],
-                "away_elo_after": out[:, 3],
-                "home_team": chunk["team_id_home"].to_numpy(),
-                "away_team": chunk["team_id_away"].to_numpy(),
-                "game_date": chunk["game_date"].to_numpy(),
-            }
-        )
-
-    return run
-
-
-def _day_chunks(spark: SparkSession, games: DataFrame, chunk_games: int) -> DataFrame:
-    """Map each game day to a chunk of consecutive days holding at most ``chunk_games`` games.
-
-    Only per-day counts (bounded by the calendar) reach the driver.
-    """
-    days = games.groupBy("game_date").agg(F.count(F.lit(1)).alias("n")).orderBy("game_date").collect()
-    rows, chunk, filled = [], 0, 0
-    for day in days:
-        if filled and filled + day.n > chunk_games:
-            chunk, filled = chunk + 1, 0
-        rows.append((day.game_date, chunk))
-        filled += day.n
-    return spark.createDataFrame(rows, "game_date date, chunk int")
-
-
-def elo_ratings(
-    spark: SparkSession,
-    games: DataFrame,
-    work: str,
-    k: float = ELO_K,
-    home_edge: float = ELO_HOME_EDGE,
-    chunk_games: int = ELO_CHUNK_GAMES,
-) -> DataFrame:
-    """Elo rating of both teams before and after every game with a date, in date order.
-
-    Elo is a strict sequence: each game needs both teams' current ratings.
-    Games are written once, partitioned into chunks of consecutive days;
-    chunks are then rated one after another, each in a single task that
-    starts from the ratings left by the previous chunk.  Only those ratings
-    (one number per team) pass between steps, and results are appended to a
-    table under ``work``.
-    """
-    dated = games.filter(F.col("game_date_est").isNotNull()).select(
-        "game_id", F.col("game_date_est").alias("game_date"), "team_id_home", "team_id_away", "pts_home", "pts_away"
-    )
-    chunks = _day_chunks(spark, dated, chunk_games)
-    staged = f"{work}/elo_games"
-    dated.join(F.broadcast(chunks), "game_date").write.partitionBy("chunk").parquet(staged)
-    out_path = f"{work}/elo_ratings"
-    ratings: dict[int, float] = {}
-    n_chunks = chunks.agg(F.max("chunk")).first()[0]
-    for chunk in range(0 if n_chunks is None else n_chunks + 1):
-        part = spark.read.parquet(staged).filter(F.col("chunk") == chunk).drop("chunk")
-        rated = part.groupBy(F.lit(chunk).alias("_chunk")).applyInPandas(_elo_pass(ratings, k, home_edge), ELO_SCHEMA)
-        rated.write.mode("overwrite").parquet(f"{out_path}/chunk={chunk}")
-        done = spark.read.schema(ELO_SCHEMA).parquet(f"{out_path}/chunk={chunk}")
-        latest = (
-            done.select(
-                F.explode(
-                    F.array(
-                        F.struct(F.col("home_team").alias("team"), F.col("home_elo_after").alias("elo"), "game_date", "game_id"),
-                        F.struct(F.col("away_team").alias("team"), F.col("away_elo_after").alias("elo"), "game_date", "game_id"),
-                    )
-                ).alias("s")
-            )
-            .groupBy("s.team")
-            .agg(F.max_by("s.elo", F.struct("s.game_date", "s.game_id")).alias("elo"))
-        )
-        ratings.update({row.team: row.elo for row in latest.collect()})
-    result = spark.read.parquet(out_path)
-    return result.select("game_id", "home_elo_before", "away_elo_before", "home_elo_after", "away_elo_after")
-
-
-# ---------------------------------------------------------------- exponent fit
 def pythagorean_exponent_fit(games: DataFrame, low: int = 100, high: int = 3000, scale: float = 100.0) -> DataFrame:
     """The exponent on the grid low/scale .. high/scale that best fits win shares.
 
@@ -233,9 +117,5 @@ def run_srs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return srs_ratings(stored_from_dir(spark, data_dir).games)
 
 
-def run_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elo_ratings(spark, stored_from_dir(spark, data_dir).games, new_run_dir(spark, "elo"))
-
-
 def run_pythagorean_exponent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pythagorean_exponent_fit(stored_from_dir(spark, data_dir).games)

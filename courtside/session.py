@@ -2,14 +2,13 @@
 
 Jobs that write intermediate or stored tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``.  A session without that setting
-only gets a private folder when it runs in local mode; on a cluster the
+uses a folder in its warehouse when it runs in local mode; on a cluster the
 setting is required, because a machine-local folder is not visible to other
 executors.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,7 +51,7 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Reads the session's checkpoint folder.  When none is set and the session
-    is local, a private folder is created and registered as the checkpoint
+    is local, a folder in the session's warehouse becomes the checkpoint
     folder; on a cluster an unset folder is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
@@ -66,7 +65,7 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder when running on a cluster"
         )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-"))
+    spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/courtside-work")
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 

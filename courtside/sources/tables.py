@@ -8,7 +8,6 @@ missing.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +18,8 @@ class ParquetStore:
     """Stored tables under one root folder, one Parquet dataset per table.
 
     ``partitions`` names, per table, the columns whose values get their own
-    folder, so filters on them skip whole folders.  ``buckets`` names, per
-    table, a bucket count and bucket columns: such tables are also
-    registered in the session catalog (in a database named after the root
-    folder, files kept under the root), so joins and aggregations of two
-    tables bucketed alike on their join key read co-located buckets instead
-    of shuffling.
+    folder, so filters on them skip whole folders.  All that a table is lies
+    in its folder, so every session and writer sees the same rows.
     """
 
     def __init__(
@@ -32,66 +27,26 @@ class ParquetStore:
         spark: SparkSession,
         root: str,
         partitions: dict[str, tuple[str, ...]] | None = None,
-        buckets: dict[str, tuple[int, tuple[str, ...]]] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partitions = dict(partitions or {})
-        self.buckets = dict(buckets or {})
-        self.database = "courtside_" + hashlib.sha1(self.root.encode()).hexdigest()[:16]
-
-    # ------------------------------------------------------------ catalog tables
-    def _catalog_name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
-
-    def _ensure_catalog_table(self, table: str, schema: T.StructType) -> None:
-        """Register a bucketed table over its folder unless the catalog already knows it."""
-        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
-            return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
-        count, by = self.buckets[table]
-        parts = self.partitions.get(table, ())
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        by_text = ", ".join(f"`{c}`" for c in by)
-        partitioned = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)}) " if parts else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._catalog_name(table)} ({columns}) USING parquet "
-            f"{partitioned}CLUSTERED BY ({by_text}) SORTED BY ({by_text}) INTO {count} BUCKETS "
-            f"LOCATION '{self.path(table)}'"
-        )
-        if parts:
-            try:
-                self.spark.sql(f"ALTER TABLE {self._catalog_name(table)} RECOVER PARTITIONS")
-            except Exception as err:
-                if "does not exist" not in str(err):
-                    raise
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def _writer(self, table: str, rows: DataFrame):
-        writer = rows.write
-        if self.partitions.get(table):
-            writer = writer.partitionBy(*self.partitions[table])
-        return writer
+        """A writer whose tasks hold few partition values each, so folders get few and even files."""
+        columns = self.partitions.get(table)
+        return rows.hint("rebalance", *columns).write.partitionBy(*columns) if columns else rows.write
 
     def create_if_absent(self, table: str, schema: T.StructType) -> None:
         """Create an empty table with ``schema`` unless the table already exists."""
-        if table in self.buckets:
-            self._ensure_catalog_table(table, schema)
-            return
         empty = self.spark.createDataFrame([], schema)
         self._writer(table, empty).mode("ignore").parquet(self.path(table))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a stored table; with ``schema``, columns come back typed and in its order."""
-        if table in self.buckets and (
-            schema is not None or self.spark.catalog.tableExists(f"{self.database}.{table}")
-        ):
-            if schema is not None:
-                self._ensure_catalog_table(table, schema)
-            df = self.spark.table(self._catalog_name(table))
-            return df.select(*schema.fieldNames()) if schema is not None else df
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -99,12 +54,7 @@ class ParquetStore:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        if table in self.buckets:
-            self._ensure_catalog_table(table, rows.schema)
-            order = self.spark.table(self._catalog_name(table)).columns
-            rows.select(*order).write.insertInto(self._catalog_name(table))
-        else:
-            self._writer(table, rows).mode("append").parquet(self.path(table))
+        self._writer(table, rows).mode("append").parquet(self.path(table))
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Append ``rows`` and return how many were written.

@@ -1,14 +1,15 @@
-import datetime as dt
 import os
+import tempfile
 
 import pytest
-from courtside.schema import RAW_SCHEMAS
 from courtside.session import build_session, work_dir
 
+FOLDERS = {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="tables-")}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(app_name="courtside-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session(app_name="courtside-tests", master="local[4]", shuffle_partitions=4, conf=FOLDERS)
     session.sparkContext.setLogLevel("ERROR")
     work_dir(session)  # keeps the configured checkpoint folder; a private one only when none is set
     yield session
@@ -22,21 +23,3 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return f"{data_root}/sf0.01"
-
-
-T0 = dt.datetime(2021, 7, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
-
-
-def raw_frame(spark, table: str, rows: list[dict], start: dt.datetime = T0):
-    """Build a raw table from partial rows; missing columns are null.
-
-    Rows without ``ingested_at`` arrive one second apart in list order.
-    """
-    schema = RAW_SCHEMAS[table]
-    full = []
-    for i, r in enumerate(rows):
-        r = dict(r)
-        if "ingested_at" in schema.fieldNames() and "ingested_at" not in r:
-            r["ingested_at"] = start + dt.timedelta(seconds=i)
-        full.append(tuple(r.get(f.name) for f in schema.fields))
-    return spark.createDataFrame(full, schema)

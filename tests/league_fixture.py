@@ -14,7 +14,7 @@ second apart in list order, so list order is delivery order.
 
 from __future__ import annotations
 
-from conftest import raw_frame
+from raw_rows import raw_frame
 
 from courtside.sources.raw import RawTables
 

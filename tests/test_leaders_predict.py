@@ -1,5 +1,5 @@
 import pytest
-from conftest import raw_frame
+from raw_rows import raw_frame
 from league_fixture import league
 
 from courtside.plans.leaders import weekly_leaders, weekly_leaders_all_seasons, weekly_top_k

@@ -129,7 +129,7 @@ def test_results_do_not_depend_on_partitioning(spark, raw):
 
 
 def test_fill_before_key_check_uses_zero_team(spark):
-    from conftest import raw_frame
+    from raw_rows import raw_frame
 
     teams = raw_frame(spark, "teams", [{"team_id": 0, "abbreviation": "ZRO"}])
     games = raw_frame(spark, "games", [{"game_id": 1, "team_id_home": None, "team_id_away": 0}])
@@ -137,22 +137,18 @@ def test_fill_before_key_check_uses_zero_team(spark):
     assert stored.select(F.col("team_id_home")).first()[0] == 0
 
 
-def test_stored_games_and_box_scores_join_without_shuffle(spark, raw):
-    from courtside.plans.leaders import box_scores_with_week
+def test_stored_tables_are_the_same_for_every_session(spark, raw):
     from courtside.plans.load import league_store
 
-    target = new_run_dir(spark, "test-buckets")
-    normalising_load(spark, raw, target)
-    stored = StoredTables.from_store(league_store(spark, target))
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = box_scores_with_week(stored)
-        plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "Exchange" not in plan
-        assert joined.count() == 8
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    target = new_run_dir(spark, "test-sessions")
+    first = {r.table_name: r.stored_rows for r in normalising_load(spark, raw, target).collect()}
+    other = spark.newSession()
+    again = normalising_load(other, raw, target).collect()
+    assert {r.table_name: r.stored_rows for r in again} == first and not any(r.added_rows for r in again)
+    games = league_store(spark, target).read("games")
+    later = games.limit(1).withColumn("game_id", F.lit(-5).cast("long")).withColumn("season", F.lit(2050).cast("long"))
+    league_store(other, target).append("games", later)
+    assert league_store(spark, target).read("games").where("season = 2050").count() == 1
 
 
 def test_load_refuses_files_missing_a_column(spark, raw):
@@ -171,7 +167,7 @@ def test_load_refuses_files_missing_a_column(spark, raw):
 
 def test_rejected_copies_are_listed_one_per_row(spark, monkeypatch):
     import courtside.plans.load as load_module
-    from conftest import raw_frame
+    from raw_rows import raw_frame
 
     monkeypatch.setattr(load_module, "REJECT_EXPANSION_CHUNK", 3)
     at = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)

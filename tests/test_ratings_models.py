@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans.load import stored_from_dir
 from courtside.plans.models import home_win_model, score_model
-from courtside.plans.ratings import elo_ratings, pythagorean_exponent_fit, srs_ratings
-from courtside.session import new_run_dir
+from courtside.plans.ratings import pythagorean_exponent_fit, srs_ratings
 
 
 @pytest.fixture(scope="module")
@@ -35,23 +34,6 @@ def test_srs_is_a_fixed_point(games):
         assert abs(sum(values) / len(values)) < 1e-6
 
 
-def test_elo_matches_a_plain_loop(spark, games):
-    got = {r.game_id: r for r in elo_ratings(spark, games, new_run_dir(spark, "test-elo"), chunk_games=300).collect()}
-    rows = sorted(
-        games.filter(F.col("game_date_est").isNotNull()).collect(), key=lambda g: (g.game_date_est, g.game_id)
-    )
-    rating = {}
-    assert len(got) == len(rows)
-    for g in rows:
-        rh, ra = rating.get(g.team_id_home, 1500.0), rating.get(g.team_id_away, 1500.0)
-        e = 1.0 / (1.0 + 10.0 ** ((ra - rh - 100.0) / 400.0))
-        s = 1.0 if g.pts_home > g.pts_away else (0.5 if g.pts_home == g.pts_away else 0.0)
-        rating[g.team_id_home], rating[g.team_id_away] = rh + 20 * (s - e), ra - 20 * (s - e)
-        r = got[g.game_id]
-        assert (r.home_elo_before, r.away_elo_before) == (pytest.approx(rh), pytest.approx(ra))
-        assert r.home_elo_after == pytest.approx(rating[g.team_id_home])
-
-
 def test_exponent_fit_is_the_grid_minimum(games):
     best = pythagorean_exponent_fit(games).first()
     assert 1.0 <= best.exponent <= 30.0 and best.team_seasons > 0 and best.rmse >= 0
@@ -91,3 +73,19 @@ def test_score_model_beats_means(games):
 
     assert mae(lambda r: abs(pred[r.game_id].home_pts_pred - r.pts_home)) < mae(lambda r: abs(mean_h - r.pts_home))
     assert mae(lambda r: abs(pred[r.game_id].away_pts_pred - r.pts_away)) < mae(lambda r: abs(mean_a - r.pts_away))
+
+
+def test_models_return_each_game_once_also_with_two_games_a_day(spark, data_root):
+    from courtside.plans.load import stored_from_dir
+    from courtside.plans.models import game_features, home_win_model, score_model
+
+    games = stored_from_dir(spark, f"{data_root}/odd").games.cache()
+    tested = games.where("season = 2021").count()
+    won = home_win_model(games)
+    assert won.count() == won.select("game_id").distinct().count() == tested
+    scored = score_model(games)
+    assert scored.count() == scored.select("game_id").distinct().count()
+    one = games.where("season = 2021 AND game_date_est IS NOT NULL").limit(1)
+    twice = one.union(one.withColumn("game_id", F.lit(-1).cast("long")).withColumn("season", F.lit(0).cast("long")))
+    rows = game_features(twice).select("h_all_off", "h_ssn_g").collect()
+    assert [tuple(r) for r in rows] == [(100.0, 0.0)] * 2

@@ -23,7 +23,7 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 )
 #: Encoded words kept by a task before it starts afresh, which bounds its memory.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 NO_PAIR = 1 << 62
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Texts handed over at once hold about so many bytes, so a task's memory does not follow its rows.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 4_000_000
 #: Labels of up to so many documents are sent to every executor (16 bytes each); more are shuffled.
 SENT_LABELS = 4_000_000
 #: Each byte of UTF-8 as folded_words() reads it: ASCII other than letters and digits parts words.

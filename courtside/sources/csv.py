@@ -3,15 +3,22 @@
 Writing quotes with doubled quotes, keeps surrounding spaces, writes
 timestamps with microseconds and writes nulls as empty unquoted fields
 (empty strings are quoted).  Reading binds columns by header name, not by
-position, and casts each to its declared type.
+position, and casts each to its declared type.  Files from elsewhere often
+write nulls as words; readers take the words to treat so as ``null_tokens``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.functions.dates import exact_date
+from courtside.functions.fill import fill_nulls_by_type
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -26,25 +33,42 @@ _COMMON = {
     "encoding": "UTF-8",
 }
 
+# Texts that common data tools write for a missing value.
+NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # Unquoted empty fields are nulls; this marker keeps them apart from quoted
 # empty strings while reading.
 _NULL_MARKER = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as header CSV files under ``path``."""
-    df.write.mode(mode).options(**_COMMON).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null: str = "") -> None:
+    """Write ``df`` as header CSV files under ``path``, nulls as the text ``null``."""
+    df.write.mode(mode).options(**_COMMON).option("nullValue", null).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV files with every column as text; unquoted empty fields are null."""
-    return (
+def read_csv_text(
+    spark: SparkSession, path: str, null_tokens: Collection[str] = (), multi_line: bool = True
+) -> DataFrame:
+    """Read header CSV files with every column as text; unquoted empty fields are null.
+
+    Fields that are exactly one of ``null_tokens``, quoted or not, are null
+    too.  Texts may hold line breaks, so each file is read by one task;
+    without ``multi_line`` large files are split, and a line is a row.
+    """
+    text = (
         spark.read.options(**_COMMON)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("nullValue", _NULL_MARKER)
         .option("inferSchema", False)
         .csv(path)
     )
+    if not null_tokens:
+        return text
+    columns = [(name, F.col(f"`{name}`")) for name in text.columns]
+    return text.select(*[F.when(~c.isin(*null_tokens), c).alias(name) for name, c in columns])
 
 
 def parse_text(col: Column, dtype: T.DataType) -> Column:
@@ -69,9 +93,33 @@ def bind_by_header(text: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null_tokens: Collection[str] = (),
+    multi_line: bool = True,
+) -> DataFrame:
     """Read header CSV files binding columns by header name, typed by ``schema``."""
-    return bind_by_header(read_csv_text(spark, path), schema)
+    return bind_by_header(read_csv_text(spark, path, null_tokens, multi_line), schema)
+
+
+def read_csv_filled(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    date_columns: Collection[str],
+    fill_date: dt.date | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read header CSV files with ``date_columns`` parsed from text and no value missing.
+
+    Null tokens and texts that are no exact date become ``fill_date``, by
+    default the day of the run; other columns are filled by type.
+    """
+    rows = read_csv_by_header(spark, path, schema, NULL_TOKENS, multi_line)
+    rows = rows.withColumns({name: exact_date(name) for name in date_columns})
+    return fill_nulls_by_type(rows, F.current_date() if fill_date is None else fill_date)
 
 
 # ---------------------------------------------------------------- type inference
@@ -127,9 +175,7 @@ def read_csv_inferred(spark: SparkSession, path: str, date_columns: tuple[str, .
     Columns named in ``date_columns`` are parsed as exact ``yyyy-MM-dd``
     dates instead (other text becomes null).
     """
-    from courtside.functions.dates import exact_date
-
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, NULL_TOKENS)
     wanted = {c.lower() for c in date_columns}
     types = infer_text_types(text.drop(*[c for c in text.columns if c.lower() in wanted]))
     kinds = dict(types)

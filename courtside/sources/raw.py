@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from courtside.schema import RAW_SCHEMAS
+from courtside.sources.csv import NULL_TOKENS, read_csv_by_header
 
 
 def raw_path(data_dir: str, table: str) -> str:
@@ -45,6 +46,13 @@ class RawTables:
         names = ("teams", "players", "games", "games_details")
         return cls(*(read_raw(spark, data_dir, t) for t in names), data_dir=data_dir)
 
+    @classmethod
+    def read_csv(cls, spark: SparkSession, folder: str, multi_line: bool = True) -> "RawTables":
+        """Raw tables from header CSV files in one folder per table, null tokens read as nulls."""
+        names = ("teams", "players", "games", "games_details")
+        root = folder.rstrip("/")
+        return cls(*(read_csv_by_header(spark, f"{root}/{t}", RAW_SCHEMAS[t], NULL_TOKENS, multi_line) for t in names))
+
     def delivered_schemas(self) -> dict[str, T.StructType]:
         """Schemas of the delivered files (or of the frames when built in memory)."""
         names = ("teams", "players", "games", "games_details")

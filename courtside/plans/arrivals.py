@@ -70,6 +70,7 @@ def load_arrival(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
     row of a key is stored, so a held row beats a later delivery.  Held rows
     are only ever appended, and leave the quarantine because their parents
     are stored; an arrival that stopped part-way can simply be loaded again.
+    They keep the declared columns alone.
     """
     store = league_store(spark, target)
     store.create_if_absent(HELD, RAW_SCHEMAS["games_details"])
@@ -82,8 +83,9 @@ def load_arrival(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
     waiting.write.parquet(again)
     waiting = spark.read.schema(held.schema).parquet(again)
 
+    every = raw.games_details.unionByName(waiting, allowMissingColumns=True)
+    normalising_load(spark, RawTables(raw.teams, raw.players, raw.games, every), target)
     offered = raw.games_details.select(*held.columns)
-    normalising_load(spark, RawTables(raw.teams, raw.players, raw.games, offered.unionByName(waiting)), target)
 
     early = detail_candidates(offered)
     early = has_parent(early, "team_id", store.read("teams"), "team_id", "team_ok", small=True)

@@ -425,7 +425,7 @@ def run_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_normalising_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtside.session import new_run_dir
 
-    report = normalising_load(spark, RawTables.read(spark, data_dir), new_run_dir(spark, "league"))
+    report = normalising_load(spark, RawTables.read(spark, data_dir, extra_columns=True), new_run_dir(spark, "league"))
     return report.select("table_name", "stored_rows")
 
 

@@ -62,10 +62,14 @@ def _key_text(cols: list[str]):
 def duplicate_keys(table: str, df: DataFrame, key: list[str]) -> DataFrame:
     """Keys held by more than one raw row, with row and distinct-row counts.
 
-    Exact copies are collapsed by the first (map-side combined) aggregation,
-    so a heavily repeated key costs little.
+    Rows are told apart by a 128-bit digest, so only keys and digests are
+    shuffled.  Exact copies are collapsed by the first (map-side combined)
+    aggregation, so a heavily repeated key costs little.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # A hash passes over nulls, so which columns are null is hashed as well.
+    values = [*df.columns, *[F.isnull(c) for c in df.columns]]
+    digest = [F.xxhash64(F.lit(seed), *values).alias(f"_digest{seed}") for seed in (1, 2)]
+    versions = df.select(*key, *digest).groupBy(*key, "_digest1", "_digest2").agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*key).agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -20,6 +20,14 @@ def read_raw_as_delivered(spark: SparkSession, data_dir: str, table: str) -> Dat
     return spark.read.parquet(raw_path(data_dir, table))
 
 
+def read_raw_with_extras(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one raw table with its declared schema, and after it all other columns that its files carry."""
+    declared = RAW_SCHEMAS[table]
+    known = {name.lower() for name in declared.fieldNames()}
+    extra = [f for f in read_raw_as_delivered(spark, data_dir, table).schema if f.name.lower() not in known]
+    return spark.read.schema(T.StructType([*declared, *extra])).parquet(raw_path(data_dir, table))
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema (columns bind by name, no inference)."""
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(data_dir, table))
@@ -42,9 +50,11 @@ class RawTables:
     data_dir: str | None = field(default=None, compare=False)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "RawTables":
+    def read(cls, spark: SparkSession, data_dir: str, extra_columns: bool = False) -> "RawTables":
+        """Raw tables with their declared columns; with ``extra_columns`` a load carries all others too."""
         names = ("teams", "players", "games", "games_details")
-        return cls(*(read_raw(spark, data_dir, t) for t in names), data_dir=data_dir)
+        reader = read_raw_with_extras if extra_columns else read_raw
+        return cls(*(reader(spark, data_dir, t) for t in names), data_dir=data_dir)
 
     @classmethod
     def read_csv(cls, spark: SparkSession, folder: str, multi_line: bool = True) -> "RawTables":

@@ -46,8 +46,11 @@ class ParquetStore:
         self._writer(table, empty).mode("ignore").parquet(self.path(table))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a stored table; with ``schema``, columns come back typed and in its order."""
-        reader = self.spark.read
+        """Read a stored table; with ``schema``, columns come back typed and in its order.
+
+        Without it, the table has every column that any of its files carries.
+        """
+        reader = self.spark.read.option("mergeSchema", schema is None)
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(self.path(table))
@@ -90,7 +93,7 @@ class ParquetStore:
     def count(self, table: str) -> int:
         """Rows stored in ``table`` (0 when it does not exist yet or holds no files)."""
         try:
-            return self.read(table).count()
+            return self.spark.read.parquet(self.path(table)).count()
         except Exception as err:
             absent = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")
             if any(marker in str(err) for marker in absent):

@@ -165,6 +165,24 @@ def test_load_refuses_files_missing_a_column(spark, raw):
         normalising_load(spark, delivered, new_run_dir(spark, "test-missing-column-target"))
 
 
+def test_extra_columns_are_stored(spark, raw):
+    from courtside.plans.load import league_store
+
+    folder, target = new_run_dir(spark, "test-extra"), new_run_dir(spark, "test-extra-target")
+    for table in ("teams", "players", "games", "games_details"):
+        rows = raw.table(table)
+        if table in ("games", "games_details"):
+            rows = rows.withColumn("Attendance", F.col("game_id") * 10)
+        rows.write.parquet(f"{folder}/{table}.parquet")
+    normalising_load(spark, raw, target, ArrivalWindow(end=dt.datetime(2021, 7, 1, 12, 0, 3, tzinfo=dt.timezone.utc)))
+    normalising_load(spark, RawTables.read(spark, folder, extra_columns=True), target)
+    for table in ("games", "games_details"):
+        rows = league_store(spark, target).read(table).select("game_id", "Attendance").collect()
+        # Rows that an earlier load stored without the column have none.
+        assert {r.game_id for r in rows if r.Attendance is None} <= {100, 101, 102}
+        assert any(r.Attendance for r in rows) and all(r.Attendance in (None, r.game_id * 10) for r in rows)
+
+
 def test_rejected_copies_are_listed_one_per_row(spark, monkeypatch):
     import courtside.plans.load as load_module
     from raw_rows import raw_frame

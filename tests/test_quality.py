@@ -75,3 +75,14 @@ def test_team_streaks_on_the_fixture(raw):
     # Team 1 in 2017: win, win, then a filled 0-0 tie; team 3: loss, win, tie.
     assert got[(2017, 1)] == (3, 2, 0)
     assert got[(2017, 3)] == (3, 1, 1)
+
+
+def test_rows_that_differ_in_their_nulls_are_distinct(spark):
+    from raw_rows import T0, raw_frame
+
+    from courtside.plans.quality import duplicate_keys
+
+    same = {"team_id": None, "ingested_at": T0}
+    teams = [same | {"nickname": "A"}, same | {"city": "A"}, same | {"city": "A"}, {"team_id": 2}]
+    found = duplicate_keys("teams", raw_frame(spark, "teams", teams), ["team_id"]).collect()
+    assert [tuple(r) for r in found] == [("teams", "", 3, 2)]

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.components import BitFilter
+from courtside.llm.components import BitFilter, written
 from courtside.llm.texts import gather, hashed_words
 
 #: Words of a passage, and of the prefixes that the tree starts with.
@@ -71,7 +71,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     leaves = gather(known, suffixes, "passage long, doc_id long, place long")
     first = leaves.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    again = leaves.hint("merge").join(first.select("passage", "first"), "passage").where("doc_id > first")
+    # A stored table has a known size: Spark sends a small one to all tasks, and may split the rows of
+    # a very common passage over several tasks otherwise.
+    again = leaves.join(written(first.select("passage", "first"), "passages"), "passage").where("doc_id > first")
     version = F.col("place").bitwiseAND(0xFFFFFFFF).alias("version")
     return again.groupBy("doc_id", version).agg(F.collect_list(F.shiftright("place", 32).cast("int")).alias("starts"))
 

@@ -9,7 +9,6 @@ passage; each of the nodes there is known by its fingerprint and keeps its first
 from __future__ import annotations
 
 import re
-import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -46,36 +45,37 @@ def chosen_prefixes(words: np.ndarray) -> np.ndarray:
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` (crc32 of the text) and the ``starts`` of passages, counted in words,
-    that also start in a document with a smaller id."""
+    """``doc_id`` and fingerprints of its ``passages`` that also start in a document with a smaller id."""
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
 
+    def listed(name: str, doc_id: list[int], found: list[np.ndarray]) -> dict:
+        different = [np.unique(x) for x in found]
+        owners = np.repeat(np.array(doc_id, np.int64), [len(x) for x in different])
+        return {name: np.concatenate(different).view(np.int64), "doc_id": owners}
+
     def prefixes(doc_id: list[int], text: list[str]) -> dict:
-        found = [np.unique(chosen_prefixes(w)) if len(w) >= PASSAGE else w[:0] for w in hashed_words(text)]
-        return {"prefix": np.concatenate(found).view(np.int64), "doc_id": np.repeat(np.array(doc_id, np.int64), [len(x) for x in found])}
+        return listed("prefix", doc_id, [chosen_prefixes(w) if len(w) >= PASSAGE else w[:0] for w in hashed_words(text)])
 
     nodes = gather(known, prefixes, "prefix long, doc_id long").groupBy("prefix")
     nodes = nodes.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     inner = docs.sparkSession.sparkContext.broadcast(BitFilter(nodes, "prefix", bits=26))
 
     def suffixes(doc_id: list[int], text: list[str]) -> dict:
-        found = {"passage": [np.zeros(0, np.uint64)], "doc_id": [], "place": [np.zeros(0, np.int64)]}
-        for i, one, words in zip(doc_id, text, hashed_words(text), strict=True):
-            if len(words) < PASSAGE:
-                continue
-            starts = np.flatnonzero(inner.value.may_hold(chosen_prefixes(words)))
-            found["passage"].append(fingerprints(words, PASSAGE)[starts])
-            found["doc_id"] += [i] * len(starts)
-            found["place"].append((starts << 32) + zlib.crc32(one.encode("utf-8", "surrogatepass")))
-        return {"passage": np.concatenate(found["passage"]).view(np.int64), "doc_id": found["doc_id"], "place": np.concatenate(found["place"])}
-
-    leaves = gather(known, suffixes, "passage long, doc_id long, place long")
-    first = leaves.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        found = []
+        for words in hashed_words(text):
+            if len(words) >= PASSAGE:
+                found.append(fingerprints(words, PASSAGE)[inner.value.may_hold(chosen_prefixes(words))])
+            else:
+                found.append(words[:0])
+        return listed("passage", doc_id, found)
+
+    leaves = gather(known, suffixes, "passage long, doc_id long")
+    # A count takes less room in the shuffle than a second id; rows that share an id cost a look more.
+    first = leaves.groupBy("passage").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     # A stored table has a known size: Spark sends a small one to all tasks, and may split the rows of
     # a very common passage over several tasks otherwise.
     again = leaves.join(written(first.select("passage", "first"), "passages"), "passage").where("doc_id > first")
-    version = F.col("place").bitwiseAND(0xFFFFFFFF).alias("version")
-    return again.groupBy("doc_id", version).agg(F.collect_list(F.shiftright("place", 32).cast("int")).alias("starts"))
+    return again.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
 
 
 def remove_shared(docs: DataFrame) -> DataFrame:
@@ -85,18 +85,19 @@ def remove_shared(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words.  Rows without an id lose nothing and take nothing from
     others, rows that share an id take nothing from each other.
     """
-    docs = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("version"))
-    rows = docs.hint("merge").join(shared_passages(docs), ["doc_id", "version"], "left").select("doc_id", "text", "starts")
+    rows = docs.select("doc_id", "text").hint("merge").join(shared_passages(docs), "doc_id", "left")
 
-    def cut(doc_id: list[int], text: list[str], starts: list[list[int] | None]) -> dict:
+    def cut(doc_id: list[int], text: list[str], passages: list[list[int] | None]) -> dict:
         found = {"doc_id": doc_id, "n_words": [], "n_removed": [], "kept": []}
-        for one, places in zip(text, starts, strict=True):
+        for one, shared in zip(text, passages, strict=True):
             words = WORD.findall(one)
             found["n_words"].append(len(words))
-            if places:
+            if shared and len(words) >= PASSAGE:
+                (hashes,) = hashed_words([one])
+                places = np.flatnonzero(np.isin(fingerprints(hashes, PASSAGE).view(np.int64), np.array(shared, np.int64)))
                 edges = np.zeros(len(words) + 1, np.int64)
-                np.add.at(edges, places, 1)
-                np.add.at(edges, np.array(places) + PASSAGE, -1)
+                edges[places] += 1
+                edges[places + PASSAGE] -= 1
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
             found["n_removed"].append(found["n_words"][-1] - len(words))
             found["kept"].append(" ".join(words))

@@ -21,21 +21,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.dates import exact_date
 from courtside.functions.fill import fill_nulls_by_type
 from courtside.operators.dedupe import first_per_key
 from courtside.operators.integrity import has_parent, keep_with_parents
-from courtside.schema import LOAD_ORDER, STORED_PARTITIONS, STORED_SCHEMAS, STORED_SPECS
+from courtside.schema import LOAD_ORDER, RAW_SCHEMAS, STORED_PARTITIONS, STORED_SCHEMAS, STORED_SPECS
 from courtside.sources.raw import RawTables
 from courtside.sources.tables import ParquetStore
 
 
+# Columns that a load leaves out of its rows, unless it stores their arrival time with them.
+ARRIVAL = ("ingested_at",)
+
+
 # ---------------------------------------------------------------- teams
-def load_teams(raw_teams: DataFrame) -> DataFrame:
+def load_teams(raw_teams: DataFrame, left_out: tuple[str, ...] = ARRIVAL) -> DataFrame:
     """One row per team id: the earliest-delivered row, nulls filled, values untouched."""
     filled = fill_nulls_by_type(raw_teams)
-    return first_per_key(filled, ["team_id"], ["ingested_at"]).drop("ingested_at")
+    return first_per_key(filled, ["team_id"], ["ingested_at"]).drop(*left_out)
 
 
 # ---------------------------------------------------------------- players
@@ -66,11 +71,11 @@ def load_players(raw_players: DataFrame, raw_details: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- player seasons
-def load_player_seasons(raw_players: DataFrame, teams: DataFrame) -> DataFrame:
+def load_player_seasons(raw_players: DataFrame, teams: DataFrame, left_out: tuple[str, ...] = ARRIVAL) -> DataFrame:
     """Distinct (player, team, season) roster triples whose team is stored."""
-    triples = fill_nulls_by_type(raw_players.select("player_id", "team_id", "season"))
+    triples = fill_nulls_by_type(raw_players.select("player_id", "team_id", "season", "ingested_at"))
     kept = keep_with_parents(triples, [("team_id", teams, "team_id", True)])
-    return kept.distinct()
+    return kept.groupBy("player_id", "team_id", "season").agg(F.min("ingested_at").alias("ingested_at")).drop(*left_out)
 
 
 # ---------------------------------------------------------------- games
@@ -87,14 +92,14 @@ def valid_games(raw_games: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def shape_games(first_rows: DataFrame) -> DataFrame:
-    """Stored layout: the date parsed from exact yyyy-MM-dd text, no ingestion time."""
-    return first_rows.withColumn("game_date_est", exact_date("game_date_est")).drop("ingested_at")
+def shape_games(first_rows: DataFrame, left_out: tuple[str, ...] = ARRIVAL) -> DataFrame:
+    """Stored layout: the date parsed from exact yyyy-MM-dd text."""
+    return first_rows.withColumn("game_date_est", exact_date("game_date_est")).drop(*left_out)
 
 
-def load_games(raw_games: DataFrame, teams: DataFrame) -> DataFrame:
+def load_games(raw_games: DataFrame, teams: DataFrame, left_out: tuple[str, ...] = ARRIVAL) -> DataFrame:
     """One row per game id: its earliest valid row, with a parsed date."""
-    return shape_games(first_per_key(valid_games(raw_games, teams), ["game_id"], ["ingested_at"]))
+    return shape_games(first_per_key(valid_games(raw_games, teams), ["game_id"], ["ingested_at"]), left_out)
 
 
 # ---------------------------------------------------------------- box scores
@@ -121,11 +126,15 @@ def foreign_key_filter(
 
 
 def load_games_details(
-    raw_details: DataFrame, games: DataFrame, players: DataFrame | None, teams: DataFrame
+    raw_details: DataFrame,
+    games: DataFrame,
+    players: DataFrame | None,
+    teams: DataFrame,
+    left_out: tuple[str, ...] = ARRIVAL,
 ) -> DataFrame:
     """One row per (game, player): the earliest valid delivery, nulls filled."""
     kept = foreign_key_filter(raw_details, games, players, teams).drop(*STORED_SPECS["games_details"].dropped)
-    return first_per_key(kept, ["game_id", "player_id"], ["ingested_at"]).drop("ingested_at")
+    return first_per_key(kept, ["game_id", "player_id"], ["ingested_at"]).drop(*left_out)
 
 
 # ---------------------------------------------------------------- insert if absent
@@ -182,6 +191,13 @@ class StoredTables:
             return valid_games(raw.games, self.key_set("teams")).select("game_id").distinct()
         return self.table(name).select(*STORED_SPECS[name].key)
 
+    def arrivals(self, name: str) -> DataFrame | None:
+        """Keys in a store with the arrival time of the row that holds them; none without a store."""
+        if self._store is None:
+            return None
+        columns = [*STORED_SPECS[name].key, *ARRIVAL]
+        return self._store.read(name, T.StructType([RAW_SCHEMAS["players" if name == "player_seasons" else name][c] for c in columns]))
+
     def _derive(self, name: str) -> DataFrame:
         if self._store is not None:
             return self._store.read(name, STORED_SCHEMAS[name])
@@ -225,9 +241,12 @@ def _row_key(cols: list[str]):
 REJECT_EXPANSION_CHUNK = 100_000
 
 
-def _rejected_duplicates(valid: DataFrame, key: list[str]) -> DataFrame:
+def _rejected_duplicates(valid: DataFrame, key: list[str], holders: DataFrame | None = None) -> DataFrame:
     """Valid rows that lose their key to an earlier (or identical) row, one row each.
 
+    ``holders`` has the arrival time of the row that holds each key, which an
+    earlier load may have stored.  Without it, the first of ``valid`` does.
+
     Copies are first collapsed to a count per (key, ingested_at), which is
     combined on the map side.  The losers are re-expanded from those counts
     in chunks of at most ``REJECT_EXPANSION_CHUNK`` rows; the chunk rows (one
@@ -235,9 +254,11 @@ def _rejected_duplicates(valid: DataFrame, key: list[str]) -> DataFrame:
     number of times is listed by many tasks in parallel.
     """
     counts = valid.groupBy(*key, "ingested_at").agg(F.count(F.lit(1)).alias("_n"))
-    first = counts.groupBy(*key).agg(F.min("ingested_at").alias("_first_at"))
-    losers = counts.join(first, key).withColumn(
-        "_lost", F.when(F.col("ingested_at") > F.col("_first_at"), F.col("_n")).otherwise(F.col("_n") - 1)
+    if holders is None:
+        holders = counts.groupBy(*key).agg(F.min("ingested_at").alias("ingested_at"))
+    holds = F.col("ingested_at").eqNullSafe(F.col("_held_at"))
+    losers = counts.join(holders.withColumnRenamed("ingested_at", "_held_at"), key).withColumn(
+        "_lost", F.col("_n") - holds.cast("int")
     ).filter(F.col("_lost") > 0)
     chunk = F.lit(REJECT_EXPANSION_CHUNK)
     chunks = losers.select(
@@ -252,12 +273,12 @@ def _rejected_duplicates(valid: DataFrame, key: list[str]) -> DataFrame:
     ).drop("_copy")
 
 
-def _rejects(table: str, flagged: DataFrame, key: list[str], flags: list[str]) -> DataFrame:
-    ok = F.lit(True)
+def _rejects(stored: StoredTables, table: str, flagged: DataFrame, flags: list[str]) -> DataFrame:
+    key, ok = list(STORED_SPECS[table].key), F.lit(True)
     for f in flags:
         ok = ok & F.col(f)
     missing = flagged.filter(~ok).select(_row_key(key).alias("row_key"), "ingested_at")
-    dupes = _rejected_duplicates(flagged.filter(ok).select(*key, "ingested_at"), key)
+    dupes = _rejected_duplicates(flagged.filter(ok).select(*key, "ingested_at"), key, stored.arrivals(table))
     return (
         missing.withColumn("reason", F.lit("missing_parent"))
         .unionByName(dupes.withColumn("reason", F.lit("duplicate_key")))
@@ -280,15 +301,26 @@ def load_rejects(raw: RawTables, stored: StoredTables) -> DataFrame:
     details = has_parent(details, "player_id", stored.players, "player_id", "_player_ok")
     details = has_parent(details, "game_id", stored.games, "game_id", "_game_ok")
     return (
-        _rejects("teams", teams, ["team_id"], [])
-        .unionByName(_rejects("player_seasons", roster, ["player_id", "team_id", "season"], ["_team_ok"]))
-        .unionByName(_rejects("games", games, ["game_id"], ["_home_ok", "_away_ok"]))
-        .unionByName(
-            _rejects("games_details", details, ["game_id", "player_id"], ["_team_ok", "_player_ok", "_game_ok"])
-        )
+        _rejects(stored, "teams", teams, [])
+        .unionByName(_rejects(stored, "player_seasons", roster, ["_team_ok"]))
+        .unionByName(_rejects(stored, "games", games, ["_home_ok", "_away_ok"]))
+        .unionByName(_rejects(stored, "games_details", details, ["_team_ok", "_player_ok", "_game_ok"]))
     )
 
 
+def quarantine_rejects(store: ParquetStore, rejects: DataFrame) -> None:
+    """Add rejected rows to the ``load_rejects`` table, except those that it lists already.
+
+    The table only grows.  A row that is offered again and stored once its
+    parent has come stays listed as rejected at first.
+    """
+    if store.count("load_rejects"):
+        listed = store.read("load_rejects", rejects.schema).select("table_name", "row_key", "ingested_at").distinct()
+        same = [rejects[c].eqNullSafe(listed[c]) for c in listed.columns]
+        rejects = rejects.join(listed, same, "left_anti")
+    store.append("load_rejects", rejects)
+
+
 # ---------------------------------------------------------------- the load job
 @dataclass(frozen=True)
 class ArrivalWindow:
@@ -326,8 +358,9 @@ def normalising_load(
     first, inserts only absent keys and never updates a stored row.  Teams
     and roster rows are offered whole each time (inserting nothing already
     stored); ``window`` limits which game and box-score deliveries are
-    offered, for incremental loads.  With ``quarantine`` the rows that are
-    not stored are written to the ``load_rejects`` table beside the others.
+    offered, for incremental loads.  With ``quarantine`` the offered rows that
+    are not stored are added to the ``load_rejects`` table beside the others.
+    Stored rows keep their arrival time, which tells them from such rows.
 
     Returns one row per table: ``table_name``, ``stored_rows`` after the run
     and ``added_rows`` inserted by this run.
@@ -343,20 +376,19 @@ def normalising_load(
     def keys(name: str) -> DataFrame:
         return store.read(name, STORED_SCHEMAS[name]).select(*STORED_SPECS[name].key)
 
-    result["teams"] = store.insert_absent("teams", load_teams(raw.teams), ["team_id"])
+    result["teams"] = store.insert_absent("teams", load_teams(raw.teams, ()), ["team_id"])
     result["players"] = store.insert_absent("players", load_players(raw.players, raw.games_details), ["player_id"])
     result["player_seasons"] = store.insert_absent(
-        "player_seasons", load_player_seasons(raw.players, keys("teams")), list(STORED_SPECS["player_seasons"].key)
+        "player_seasons", load_player_seasons(raw.players, keys("teams"), ()), list(STORED_SPECS["player_seasons"].key)
     )
-    result["games"] = store.insert_absent("games", load_games(raw.games, keys("teams")), ["game_id"])
+    result["games"] = store.insert_absent("games", load_games(raw.games, keys("teams"), ()), ["game_id"])
     result["games_details"] = store.insert_absent(
         "games_details",
-        load_games_details(raw.games_details, keys("games"), keys("players"), keys("teams")),
+        load_games_details(raw.games_details, keys("games"), keys("players"), keys("teams"), ()),
         ["game_id", "player_id"],
     )
     if quarantine:
-        rejects = load_rejects(raw, StoredTables.from_store(store))
-        store.overwrite("load_rejects", rejects)
+        quarantine_rejects(store, load_rejects(raw, StoredTables.from_store(store)))
 
     counts = [(t, result[t][1], result[t][0]) for t in LOAD_ORDER]
     return spark.createDataFrame(counts, "table_name string, stored_rows long, added_rows long")

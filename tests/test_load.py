@@ -105,6 +105,23 @@ def test_incremental_load_only_inserts(spark, raw):
     assert stored.read("games_details").groupBy("game_id", "player_id").count().filter("count > 1").count() == 0
 
 
+def test_quarantine_keeps_the_rejects_of_every_arrival(spark, raw):
+    # Games 103 and 200 and box score 102|30 come twice, on either side of one of the cuts.
+    at = lambda second: dt.datetime(2021, 7, 1, 12, 0, second, tzinfo=dt.timezone.utc)
+    for cut in (at(4), at(5), at(6)):
+        target = new_run_dir(spark, "test-quarantine")
+        windows = [ArrivalWindow(end=cut), ArrivalWindow(start=cut), ArrivalWindow(start=cut)]
+        listed = []
+        for window in windows:
+            stored = {r.table_name: r.stored_rows for r in normalising_load(spark, raw, target, window, quarantine=True).collect()}
+            rejects = ParquetStore(spark, target).read("load_rejects")
+            listed.append(sorted(map(tuple, rejects.select("table_name", "row_key", "reason").collect())))
+        assert set(listed[0]) <= set(listed[1]) and listed[1] == listed[2]
+        for table, source in {"teams": "teams", "player_seasons": "players", "games": "games", "games_details": "games_details"}.items():
+            assert stored[table] + sum(r[0] == table for r in listed[2]) == raw.table(source).count()
+        assert ("games", "103", "duplicate_key") in listed[2]
+
+
 def test_insert_if_absent_law(spark, raw):
     cut = dt.datetime(2021, 7, 1, 12, 0, 5, tzinfo=dt.timezone.utc)
     teams = load_teams(raw.teams)

@@ -70,9 +70,6 @@ class ParquetStore:
         self._write(table, rows)
         return self.count(table) - before
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        self._writer(table, rows).mode("overwrite").parquet(self.path(table))
-
     def insert_absent(self, table: str, candidates: DataFrame, key: Sequence[str]) -> tuple[int, int]:
         """Append the candidate rows whose key is not stored yet.
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from courtside.functions.dates import exact_date
 from courtside.functions.fill import fill_nulls_by_type
 from courtside.operators.dedupe import first_per_key
-from courtside.operators.integrity import has_parent, keep_with_parents
+from courtside.operators.integrity import all_true, has_parent, keep_with_parents, rows_with_absent_key
 from courtside.schema import LOAD_ORDER, RAW_SCHEMAS, STORED_PARTITIONS, STORED_SCHEMAS, STORED_SPECS
 from courtside.sources.raw import RawTables
 from courtside.sources.tables import ParquetStore
@@ -140,7 +140,7 @@ def load_games_details(
 # ---------------------------------------------------------------- insert if absent
 def insert_if_absent(stored_games: DataFrame, new_raw_games: DataFrame, teams: DataFrame) -> DataFrame:
     """Rows of a new game batch to append: parents present, key absent, first per key."""
-    fresh = valid_games(new_raw_games, teams).join(stored_games.select("game_id"), "game_id", "left_anti")
+    fresh = rows_with_absent_key(valid_games(new_raw_games, teams), stored_games, ["game_id"])
     return shape_games(first_per_key(fresh, ["game_id"], ["ingested_at"]))
 
 
@@ -274,9 +274,7 @@ def _rejected_duplicates(valid: DataFrame, key: list[str], holders: DataFrame |
 
 
 def _rejects(stored: StoredTables, table: str, flagged: DataFrame, flags: list[str]) -> DataFrame:
-    key, ok = list(STORED_SPECS[table].key), F.lit(True)
-    for f in flags:
-        ok = ok & F.col(f)
+    key, ok = list(STORED_SPECS[table].key), all_true(flags)
     missing = flagged.filter(~ok).select(_row_key(key).alias("row_key"), "ingested_at")
     dupes = _rejected_duplicates(flagged.filter(ok).select(*key, "ingested_at"), key, stored.arrivals(table))
     return (

@@ -35,9 +35,14 @@ BYTES = mixed(np.arange(1, 257, dtype=np.uint64) << np.uint64(20))
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def hashed_words(texts: list[str], lower: bool = False) -> list[np.ndarray]:
-    """64-bit hashes of each text's words, which ASCII white space parts; ``lower`` folds A-Z."""
+def hashed_words(texts: list[str], lower: bool = False, folded: bool = False) -> list[np.ndarray]:
+    """64-bit hashes of each text's words, which ASCII white space parts; ``lower`` folds A-Z.
+
+    With ``folded``, the words are those of folded_words().
+    """
     raw = [t.encode("utf-8", "surrogatepass") for t in texts]
+    if folded:
+        raw = [t.translate(FOLDED) for t in raw]
     joined = b" ".join([*raw, b""])
     letters = np.frombuffer(joined.lower() if lower else joined, np.uint8)
     at = np.flatnonzero(~SPACES[letters])

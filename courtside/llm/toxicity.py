@@ -5,91 +5,54 @@ counts that both classes share.  As lower orders do in such models, every expres
 for each different context, so passages that are copied from text to text gain no weight.  A document is
 judged by the difference of its length-normalised log-likelihoods and by the expression where they
 differ most, so that a long text does not bury what it says in one place.
+
+The models are a table of expressions that grows with the corpus.  Only its most frequent ones are
+sent to every executor; the others are joined with the texts that use them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import folded_words, gather, in_part, labelled, map_texts, spread_sample
+from courtside.llm.components import BitFilter, written
+from courtside.llm.texts import gather, hashed_words, in_part, labelled, map_texts, mixed, spread_sample
 
-#: An expression needs so many occurrences in the smaller class to get counts of its own there.
+#: An expression needs so many different contexts in the smaller class to get a share of its own there.
 DISCOUNT = 3
-#: The same as a share of a class, at least: no class keeps more than 1 / LEAST_SHARE expressions.
-LEAST_SHARE = 5e-6
-#: Rare words stand for each other as histories, in so many groups.
-RARE = 64
+#: About so many expressions, the most frequent ones, are looked up without a join.
+SENT = 500_000
 #: Labelled documents that the last step, a logistic curve over two numbers, is fitted on.
 CURVE_ROWS = 20_000
 THRESHOLD = 0.7
-#: Bits of a word's number, enough for all words that LEAST_SHARE lets in, and of a context.
-WORD_BITS, CONTEXT_BITS = 19, 20
+CONTEXT_BITS = 20
+#: The word before a text's first one.
+START = 0
 CLASSES = ("ordinary", "toxic")
 
 
 def least_counts(total: np.ndarray) -> np.ndarray:
     """The discount of each class, which is the same share of both."""
     total = np.maximum(total, 1)
-    return max(DISCOUNT / total.min(), LEAST_SHARE) * total
+    return DISCOUNT / total.min() * total
 
 
+@dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of words and word pairs, and the curve from them to a score."""
-
-    def __init__(self, words: list[bytes], before: np.ndarray, after: np.ndarray, pairs: pd.DataFrame):
-        """All counts have a column for ordinary and one for toxic texts: ``before`` and ``after``
-        of each word as the first and the second of a pair; ``pairs`` are the frequent pairs."""
-        self.ids = {w: i + RARE for i, w in enumerate(words)}
-        self.size, self.curve = len(words) + RARE, np.array([0.0, 0.0, -20.0])
-        ratio = lambda x: np.log(x[:, 1] / x[:, 0]).astype(np.float32)
-        total = np.maximum(after.sum(0), 1)
-        share = np.maximum(after - least_counts(total), 0) / total
-        shared = (after.sum(1, keepdims=True) + 0.5) / (total.sum() + 0.5 * self.size)
-        likely = share + (1 - share.sum(0)) * shared
-        history, word = np.divmod(pairs["pair"].to_numpy(np.int64), 1 << WORD_BITS)
-        counts = pairs[["ordinary", "toxic"]].to_numpy(float)
-        own = np.maximum(counts - least_counts(total), 0) / np.maximum(before[history], 1)
-        left = np.ones((self.size, 2))
-        np.subtract.at(left, history, own)
-        left = np.maximum(left, 1e-3)
-        both = counts.sum(1, keepdims=True) / np.maximum(before[history].sum(1, keepdims=True), 1)
-        order = np.argsort(keys := pairs["pair"].to_numpy(np.int64))
-        self.pairs = np.append(keys[order], np.iinfo(np.int64).max)
-        self.pair_ratio = np.append(ratio(own + left[history] * (both + likely[word]) / 2)[order], 0)
-        self.word_ratio, self.history_ratio = ratio(likely), ratio(left)
-        self.word_ratio[:RARE] = 0
-
-    def numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts, each text after a gap, and where each text starts."""
-        numbers, starts, get = [], [], self.ids.get
-        for text in texts:
-            starts.append(len(numbers))
-            numbers.append(0)
-            numbers += [get(w, 0) for w in folded_words(text)]
-        return np.array(numbers, np.int64), np.array(starts, np.int64)
-
-    def evidence(self, texts: list[str]) -> np.ndarray:
-        """Of each text, the largest log-likelihood ratio of a word, and the mean of all of them."""
-        words, starts = self.numbers(texts)
-        history = np.concatenate([[0], words[:-1]])
-        history[starts] = 0
-        key = (history << WORD_BITS) + words
-        at = np.searchsorted(self.pairs, key)
-        ratio = np.where(self.pairs[at] == key, self.pair_ratio[at], self.history_ratio[history] + self.word_ratio[words])
-        ratio[starts] = 0
-        sizes = np.diff(np.append(starts, len(words)))
-        whole = np.add.reduceat(ratio, starts) / np.maximum(sizes - 1, 1)
-        return np.stack([np.maximum.reduceat(ratio, starts), whole], axis=1)
-
-    def scores(self, texts: list[str]) -> np.ndarray:
-        x = self.evidence(texts) @ self.curve[:2] + self.curve[2]
-        return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    """What each word and word pair adds to a text's log-likelihood ratio, and its own ratio.
+
+    ``keys`` (in order) and ``weights`` hold the frequent expressions, the table ``others`` the rest,
+    and ``filter`` tells which keys may be in it.  ``curve`` leads from the evidence to a score.
+    """
+
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros((0, 2)))
+    others: DataFrame | None = None
+    filter: BitFilter | None = None
+    curve: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, -20.0]))
 
     def fit_curve(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """A logistic regression by Newton's method, with a small penalty that keeps it finite."""
@@ -101,79 +64,145 @@ class ToxicityModel:
             self.curve = self.curve + np.linalg.solve(curvature, slope)
 
 
-def count_words(rows: DataFrame) -> DataFrame:
-    """How often each word occurs in ordinary and in toxic texts."""
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first << np.uint64(17) | first >> np.uint64(47)) ^ second
 
-    def count(text: list[str], toxic: list[int]) -> dict:
-        counts = Counter(), Counter()
-        for words, label in zip(map(folded_words, text), toxic, strict=True):
-            counts[label].update(words)
-        words = list(counts[0] | counts[1])
-        return {"word": words} | {c: [n[w] for w in words] for c, n in zip(CLASSES, counts, strict=True)}
 
-    found = gather(rows.select("text", "toxic"), count, "word binary, ordinary long, toxic long")
-    return found.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+def pair_key(first: str, second: str) -> Column:
+    """The same as a column expression."""
+    turned = F.shiftleft(first, 17).bitwiseOR(F.shiftrightunsigned(first, 47))
+    return turned.bitwiseXOR(F.col(second))
 
 
-def count_pairs(rows: DataFrame, words: dict[bytes, int]) -> DataFrame:
+def count_pairs(rows: DataFrame) -> DataFrame:
     """In how many different contexts each word follows each other, by class.
 
-    A context is the word before both.  It, both words and the class fit into one number, so that
-    one narrow shuffle finds the different ones.  Rare words are told apart by ``RARE`` groups only.
+    A context is the word before both, as a number of ``CONTEXT_BITS``.
     """
-    ids = rows.sparkSession.sparkContext.broadcast(words)
 
     def list_contexts(text: list[str], toxic: list[int]) -> dict:
-        get, keys = ids.value.get, [np.zeros(0, np.int64)]
-        for words, label in zip(map(folded_words, text), toxic, strict=True):
-            numbers = np.array([0, 0, *[get(w) or xxhash.xxh32_intdigest(w) % RARE for w in words]], np.int64)
-            context = numbers[:-2] * 40503 % (1 << CONTEXT_BITS)
-            keys.append((((numbers[1:-1] << WORD_BITS) + numbers[2:] << CONTEXT_BITS) + context) * 2 + label)
-        return {"key": np.unique(np.concatenate(keys))}
-
-    different = gather(rows.select("text", "toxic"), list_contexts, "key long").distinct()
-    toxic = F.col("key") % 2
-    return different.groupBy(F.shiftright("key", CONTEXT_BITS + 1).alias("pair")).agg(
-        F.sum(1 - toxic).alias("ordinary"), F.sum(toxic).alias("toxic")
-    )
+        words = hashed_words(text, folded=True)
+        sizes = [len(w) for w in words]
+        gap = np.full(2, START, np.uint64)
+        numbers = np.concatenate([x for w in words for x in (gap, w)])
+        at = np.arange(sum(sizes)) + 2 * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+        first, second = numbers[at - 1], numbers[at]
+        context = (numbers[at - 2] >> np.uint64(64 - CONTEXT_BITS)) * np.uint64(2) + np.repeat(np.array(toxic, np.uint64), sizes)
+        once = np.unique(mixed(pair_keys(first, second) + mixed(context + np.uint64(1))), return_index=True)[1]
+        return {"first": first[once].view(np.int64), "second": second[once].view(np.int64), "context": context[once].astype(np.int32)}
+
+    different = gather(rows.select("text", "toxic"), list_contexts, "first long, second long, context int").distinct()
+    toxic = F.col("context") % 2
+    return different.groupBy("first", "second").agg(F.sum(1 - toxic).alias("ordinary"), F.sum(toxic).alias("toxic"))
+
+
+def is_frequent(least: dict[str, float]) -> Column:
+    return (F.col("ordinary") >= least["ordinary"]) | (F.col("toxic") >= least["toxic"])
+
+
+def weigh_expressions(pairs: DataFrame, total: dict[str, float]) -> DataFrame:
+    """``key``, ``n`` (contexts), ``adds`` and ``ratio`` of every word and pair with a share of its own.
+
+    A text's log-likelihood ratio is the sum of what its words and pairs add: a word its own ratio and
+    that of the weight it leaves to unknown successors, a pair the difference of its ratio from both.
+    """
+    least = dict(zip(CLASSES, least_counts(np.array([total[c] for c in CLASSES])).tolist(), strict=True))
+    sums = [F.sum(c).alias(c) for c in CLASSES]
+    above = lambda c: F.greatest(F.col(c) - least[c], F.lit(0.0))
+    ratio = lambda toxic, ordinary: F.log(toxic / ordinary)
+
+    after = pairs.groupBy(F.col("second").alias("word")).agg(*sums).persist()
+    known = after.agg(F.count("*").alias("size"), *[F.sum(above(c) / total[c]).alias(c) for c in CLASSES]).first()
+    shared = (F.col("ordinary") + F.col("toxic") + 0.5) / (sum(total.values()) + 0.5 * known["size"])
+    likely = [(above(c) / total[c] + (1 - known[c]) * shared).alias(f"likely_{c}") for c in CLASSES]
+    words = after.where(is_frequent(least)).select("word", (F.col("ordinary") + F.col("toxic")).alias("n"), *likely)
+    words = written(words.withColumn("ratio", ratio(F.col("likely_toxic"), F.col("likely_ordinary"))), "words")
+    after.unpersist()
+
+    before = pairs.where(F.col("first") != START).groupBy("first").agg(*[F.sum(c).alias(f"before_{c}") for c in CLASSES])
+    before = before.where((F.col("before_ordinary") >= least["ordinary"]) | (F.col("before_toxic") >= least["toxic"]))
+    common = pairs.where(is_frequent(least) & (F.col("first") != START)).join(before, "first")
+    own = [(above(c) / F.greatest(F.col(f"before_{c}"), F.lit(1))).alias(f"own_{c}") for c in CLASSES]
+    both = (F.col("ordinary") + F.col("toxic")) / (F.col("before_ordinary") + F.col("before_toxic"))
+    common = written(common.select("first", "second", (F.col("ordinary") + F.col("toxic")).alias("n"), both.alias("both"), *own), "pairs")
+    left = common.groupBy("first").agg(*[F.greatest(1 - F.sum(f"own_{c}"), F.lit(1e-3)).alias(f"left_{c}") for c in CLASSES])
+    left = left.withColumn("left_ratio", ratio(F.col("left_toxic"), F.col("left_ordinary")))
+
+    one = words.join(left.withColumnRenamed("first", "word"), "word", "left")
+    one = one.select(F.col("word").alias("key"), "n", (F.col("ratio") + F.coalesce("left_ratio", F.lit(0.0))).alias("adds"), "ratio")
+    chance = lambda c: F.col(f"own_{c}") + F.col(f"left_{c}") * (F.col("both") + F.col(f"likely_{c}")) / 2
+    two = common.join(left, "first").join(words.drop("n").withColumnRenamed("word", "second"), "second")
+    two = two.withColumn("pair_ratio", ratio(chance("toxic"), chance("ordinary")))
+    adds = F.col("pair_ratio") - F.col("left_ratio") - F.col("ratio")
+    return one.union(two.select(pair_key("first", "second").alias("key"), "n", adds.alias("adds"), "pair_ratio"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Models of all labelled texts.  Without texts of both classes, every score is next to 0."""
     rows = labelled(docs, labels, "toxic")
-    counted = count_words(rows).persist()
-    sums = np.array(counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in CLASSES]).first(), float)
-    if not sums.all():
-        counted.unpersist()
-        return ToxicityModel([], np.zeros((RARE, 2)), np.zeros((RARE, 2)), pd.DataFrame(columns=["pair", *CLASSES]))
-    frequent = counted.where(is_frequent(sums)).toPandas()
-    counted.unpersist()
-    words = [bytes(w) for w in frequent["word"]]
-    pairs = count_pairs(rows, {w: i + RARE for i, w in enumerate(words)}).persist()
-    before, after = np.zeros((len(words) + RARE, 2)), np.zeros((len(words) + RARE, 2))
-    first, second = F.shiftright("pair", WORD_BITS), F.col("pair") % (1 << WORD_BITS)
-    for counts, word in ((before, first), (after, second)):
-        found = pairs.groupBy(word.alias("word")).agg(*[F.sum(c).alias(c) for c in CLASSES]).toPandas()
-        counts[found["word"]] = found[list(CLASSES)]
-    common = pairs.where(is_frequent(after.sum(0)) & (first >= RARE) & (second >= RARE)).toPandas()
+    pairs = count_pairs(rows).persist()
+    total = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in CLASSES]).first().asDict()
+    if not all(total.values()):
+        pairs.unpersist()
+        return ToxicityModel()
+    table = written(weigh_expressions(pairs, total), "expressions")
     pairs.unpersist()
-    model = ToxicityModel(words, before, after, common)
-
-    sample = spread_sample(rows, CURVE_ROWS)
-    known = docs.sparkSession.sparkContext.broadcast(model)
-
-    def weigh(text: list[str], toxic: list[int]) -> dict:
-        most, whole = known.value.evidence(text).T
-        return {"most": most, "whole": whole, "toxic": toxic}
-
-    fitted = gather(sample.select("text", "toxic"), weigh, "most double, whole double, toxic int").toPandas()
+    model, size = ToxicityModel(), table.count()
+    frequent = F.lit(True)
+    if size > SENT:
+        frequent = F.col("n") > table.agg(F.percentile_approx("n", 1 - SENT / size)).first()[0]
+        model.others = table.where(~frequent).select("key", "adds", "ratio")
+        model.filter = BitFilter(model.others, "key")
+    sent = table.where(frequent).select("key", "adds", "ratio").toPandas().sort_values("key")
+    model.keys, model.weights = sent["key"].to_numpy(np.int64), sent[["adds", "ratio"]].to_numpy(float)
+    sample = weigh_texts(spread_sample(rows, CURVE_ROWS), model, ["toxic"])
+    fitted = sample.select("most", "whole", "document.toxic").toPandas()
     model.fit_curve(fitted[["most", "whole"]].to_numpy(), fitted["toxic"].to_numpy())
     return model
 
 
-def is_frequent(sums: np.ndarray) -> Column:
-    ordinary, toxic = least_counts(sums).tolist()
-    return (F.col("ordinary") >= ordinary) | (F.col("toxic") >= toxic)
+def weigh_texts(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
+    """Each document with the largest ratio of an expression, ``most``, and the mean over its words, ``whole``."""
+    known = docs.sparkSession.sparkContext.broadcast((model.keys, model.weights, model.filter))
+
+    def weigh(texts: list[str]) -> dict:
+        keys, weights, others = known.value
+        words = hashed_words(texts, folded=True)
+        sizes = np.array([len(w) for w in words])
+        every, text = np.concatenate(words), np.repeat(np.arange(len(words)), sizes)
+        beside = text[1:] == text[:-1]
+        found = np.concatenate([every, pair_keys(every[:-1], every[1:])[beside]]).view(np.int64)
+        text = np.concatenate([text, text[1:][beside]])
+        most, adds = np.zeros(len(texts)), np.zeros(len(texts))
+        there = np.zeros(len(found), bool)
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            there = keys[at] == found
+            adds += np.bincount(text[there], weights[at[there], 0], len(texts))
+            np.maximum.at(most, text[there], weights[at[there], 1])
+        result = {"most": most, "whole": adds / np.maximum(sizes, 1)}
+        if others is None:
+            return result
+        open_ = np.flatnonzero(~there)
+        open_ = open_[others.may_hold(found[open_])]
+        open_ = open_[np.lexsort((found[open_], text[open_]))]
+        new = np.flatnonzero(np.diff(found[open_], prepend=0).astype(bool) | (np.diff(text[open_], prepend=-1) != 0))
+        shares = np.diff(new, append=len(open_)) / np.maximum(sizes, 1)[text[open_[new]]]
+        ends = np.searchsorted(text[open_[new]], np.arange(1, len(texts)))
+        return result | {"keys": np.split(found[open_[new]], ends), "shares": np.split(shares, ends)}
+
+    schema = "most double, whole double"
+    if model.others is None:
+        return map_texts(docs, weigh, schema, keep)
+    texts = docs.select("text", F.xxhash64("text").alias("text_id"))
+    found = written(map_texts(texts, weigh, f"{schema}, keys array<long>, shares array<double>", ["text_id"]), "evidence")
+    found = found.select("document.text_id", "most", "whole", "keys", "shares")
+    open_ = found.select("text_id", F.explode(F.arrays_zip("keys", "shares")).alias("x")).select("text_id", "x.*").distinct()
+    joined = open_.join(model.others.withColumnRenamed("key", "keys"), "keys").select("text_id", "ratio", F.col("shares") * F.col("adds"))
+    evidence = found.select("text_id", "most", "whole").distinct().union(joined)
+    evidence = evidence.groupBy("text_id").agg(F.max("most").alias("most"), F.sum("whole").alias("whole"))
+    rows = docs.select(F.struct(*[docs[c] for c in keep]).alias("document"), F.xxhash64("text").alias("text_id"))
+    return rows.join(evidence, "text_id").select("document", "most", "whole")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
@@ -182,8 +211,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     The whole text counts.  Null and empty texts hold no evidence and get the score of a text of
     unknown words.  Repeated rows get equal scores; no other column has a part in them.
     """
-    known = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, lambda texts: {"score": known.value.scores(texts)}, "score double", keep)
+    most, whole, base = model.curve.tolist()
+    x = F.col("most") * most + F.col("whole") * whole + base
+    score = 1 / (1 + F.exp(-F.greatest(F.least(x, F.lit(30.0)), F.lit(-30.0))))
+    return weigh_texts(docs, model, list(docs.columns if keep is None else keep)).select("document", score.alias("score"))
 
 
 def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

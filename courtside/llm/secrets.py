@@ -24,11 +24,13 @@ CERTAIN = {
     "hex": re.compile(r"[0-9a-f]{24,}"),
 }
 LEAST_VALUE = 6
+#: Where a name may start, also after a prefix such as db_ or aws_.
+NAME = r"(?<![^\W_])"
 #: Kinds that count only as parts of a credential.
 WEAK = {
-    "identifier": re.compile(rf"\b(?i:user(?:_?name|_?id)?|login|account|client_?id|access_?key(?:_?id)?){VALUE}", re.ASCII),
-    "secret": re.compile(rf"\b(?i:pass(?:phrase)?|pwd|pin|key|private_?key|auth|credentials?){VALUE}", re.ASCII),
-    "endpoint": re.compile(r"\b(?:[a-z][a-z0-9+.]*://[^\s\"'<>]+|(?i:host(?:name)?|server|endpoint|url)\x20*[:=]\x20*[\w.:/-]+)", re.ASCII),
+    "identifier": re.compile(rf"{NAME}(?i:user(?:_?name|_?id)?|login|account|client_?id|(?<!secret_)access_?key(?:_?id)?){VALUE}", re.ASCII),
+    "secret": re.compile(rf"{NAME}(?i:pass(?:phrase)?|pwd|pin|secret_?(?:access_?)?key|private_?key|(?<!access_)(?<!public_)key|auth|credentials?){VALUE}", re.ASCII),
+    "endpoint": re.compile(rf"\b[a-z][a-z0-9+.]*://[^\s\"'<>]+|{NAME}(?i:host(?:name)?|server|endpoint|url)\x20*[:=]\x20*[\w.:/-]+", re.ASCII),
 }
 KINDS = [*CERTAIN, *WEAK]
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"}

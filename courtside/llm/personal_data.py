@@ -92,30 +92,33 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``doc_id``, ``version`` and the ``terms`` beside an entity that they give away."""
-    near = found.select("doc_id", "version", F.explode("entities").alias("e")).select("doc_id", "version", "e.*")
+    near = found.select("doc_id", "version", "row", F.explode("entities").alias("e")).select("doc_id", "version", "row", "e.*")
     sides = F.explode(
         F.array(
             F.struct(F.col("left").alias("side"), (F.col("start") - F.char_length("left")).alias("from")),
             F.struct(F.col("right").alias("side"), F.col("stop").alias("from")),
         )
     )
-    near = near.withColumn("context", F.xxhash64("left", "right")).select("doc_id", "version", "value", "context", sides.alias("s"))
+    near = near.withColumn("context", F.xxhash64("left", "right")).select("doc_id", "version", "row", "value", "context", sides.alias("s"))
     terms = near.select("*", F.explode(matches(F.col("s")["side"], TERM)).alias("t")).select(
         "doc_id",
         "version",
+        "row",
         F.lower("value").alias("entity"),
         "context",
         F.lower(F.col("t")["value"]).alias("term"),
         (F.col("s")["from"] + F.col("t")["start"]).alias("start"),
         (F.col("s")["from"] + F.col("t")["stop"]).alias("stop"),
     )
-    pairs = terms.select("term", "entity", "context").distinct().groupBy("term", "entity")
-    pairs = written(pairs.agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS), "terms")
+    pairs = terms.groupBy("term", "entity").agg(F.countDistinct("context").alias("together"), F.countDistinct("row").alias("beside"))
+    pairs = written(pairs.where(F.col("together") >= LEAST_CONTEXTS), "terms")
 
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     used = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("used"))
     used = used.where(F.col("used") >= LEAST_CONTEXTS)
-    bits = F.log2(F.col("used") / F.least("together", "used"))
+    # Copies of a text beside the entity are many rows with one surrounding: they count once on both sides.
+    uses = F.least("used", F.col("used") - F.col("beside") + F.col("together"))
+    bits = F.log2(uses / F.least("together", "used"))
     telling = pairs.join(used, "term").where(bits <= MOST_BITS).select("term", "entity")
     span = F.struct(F.lit("term").alias("kind"), "start", "stop")
     return terms.join(telling, ["term", "entity"]).groupBy("doc_id", "version").agg(F.collect_set(span).alias("terms"))
@@ -127,7 +130,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Null and empty texts have none.  Repeated rows get equal results.  Rows without an id keep the
     entities found in them, but no terms.  Spans are in order of start, then kind.
     """
-    found = written(find_entities(docs), "entities")
+    found = written(find_entities(docs).withColumn("row", F.monotonically_increasing_id()), "entities")
     rows = found.join(revealing_terms(docs.select("text"), found), ["doc_id", "version"], "left")
     base = F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["stop"].alias("stop")))
     every = F.concat(base, F.coalesce("terms", F.array().cast("array<struct<kind: string, start: long, stop: long>>")))

@@ -38,24 +38,27 @@ MARKED = "article"
 LEAST_SHARE = 1e-6
 PLAIN_WORD, PLAIN_TAG = 1.0, -3.0
 
-Token = tuple[str, int, str, int]
+Token = tuple[str, int, str, int, bool]
 
 
 def tokens(page: str) -> list[Token]:
-    """The page as (feature, words, text, block): words by where they stand, and tags by name."""
-    found, open_, block = [], [], 0
+    """The page as (feature, words, text, block, aside): words by where they stand, and tags by name.
+
+    ``aside`` tells whether a token belongs to a part that is left out of every article.
+    """
+    found, open_, block, aside = [], [], 0, None
     for token in TOKEN.finditer(page):
         if token["skip"]:
             continue
         if token["text"]:
             text = token["text"]
             place = next((x for x in reversed(open_) if x.split(".")[0] not in INLINE), "")
-            aside = next((x for x in open_ if is_aside(x)), None)
-            found.append((f"word {aside or place}", len(text.split()), html.unescape(text), block))
+            found.append((f"word {aside or place}", len(text.split()), html.unescape(text), block, aside is not None))
             continue
         name = token["name"].lower()
         kind = CLASS.search(token["rest"])
         named = f"{name}.{kind[1].lower()}" if kind and name not in INLINE else name
+        ended = bool(token["close"]) and aside is not None
         if name not in INLINE:
             block += 1
             if not token["close"] and name not in EMPTY:
@@ -67,7 +70,8 @@ def tokens(page: str) -> list[Token]:
                 del open_[at:]
         elif name not in EMPTY:
             open_.append(named)
-        found.append((f"tag {token['close']}{named}", 0, " " if name == "br" else "", block))
+        aside = next((x for x in open_ if is_aside(x)), None)
+        found.append((f"tag {token['close']}{named}", 0, " " if name == "br" else "", block, ended or aside is not None))
     return found
 
 
@@ -77,10 +81,12 @@ def is_aside(element: str) -> bool:
 
 
 def score(token: Token, weights: dict[str, float]) -> float:
-    feature, words, _, _ = token
+    feature, words, _, _, aside = token
+    if aside:
+        return 0.0  # it is left out of any region, so it must not part one
     if feature.startswith("tag "):
         return weights.get(feature, PLAIN_TAG)
-    return words * weights.get(feature, -PLAIN_WORD if is_aside(feature[5:]) else PLAIN_WORD)
+    return words * weights.get(feature, PLAIN_WORD)
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
@@ -93,8 +99,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         if total > best:
             best, region = total, (start, i + 1)
     blocks = defaultdict(list)
-    for feature, _, text, block in row[slice(*region)]:
-        if not (feature.startswith("word ") and is_aside(feature[5:])):
+    for _, _, text, block, aside in row[slice(*region)]:
+        if not aside:
             blocks[block].append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(filter(None, lines))
@@ -109,7 +115,7 @@ def fit_weights(pages: DataFrame) -> dict[str, float]:
             row = tokens(page)
             edges = [i for i, t in enumerate(row) if t[0].split(".")[0] in (f"tag {MARKED}", f"tag /{MARKED}")]
             if len(edges) == 2:
-                for i, (feature, words, _, _) in enumerate(row):
+                for i, (feature, words, *_) in enumerate(row):
                     counts[feature][edges[0] < i < edges[1]] += words if feature.startswith("word ") else 1
         return {"feature": list(counts), "outside": [c[0] for c in counts.values()], "inside": [c[1] for c in counts.values()]}
 

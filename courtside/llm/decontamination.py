@@ -10,10 +10,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.texts import folded_words, map_texts, rewrite_texts
+from courtside.llm.texts import folded_words, map_texts, rewrite_texts, slices
 
 WINDOW = 10
 #: Benchmark text that one pass over the documents searches for; more text means more passes.
@@ -186,10 +187,15 @@ def find_benchmark(docs: DataFrame, items: DataFrame, keep: list[str] | None = N
     rows like any other.  An empty benchmark leaves every document clean.  ``spans`` are merged and
     in order, with their end exclusive.
     """
+    return search_blocks(docs, blocks(items), keep)
+
+
+def search_blocks(docs: DataFrame, parts: list[Phrases], keep: list[str] | None = None) -> DataFrame:
+    """What find_benchmark() returns; every block is searched for in the unchanged texts."""
     context = docs.sparkSession.sparkContext
     found = docs
     names = list(docs.columns if keep is None else keep)
-    passes = [context.broadcast(block) for block in blocks(items)]
+    passes = [context.broadcast(block) for block in parts]
 
     def search(phrases):
         def run(texts: list[str]) -> dict:
@@ -242,16 +248,31 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
 
 def remove_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The same documents without the passages that stand in ``items``; clean texts stay as they are."""
-    for block in blocks(items):
-        phrases = docs.sparkSession.sparkContext.broadcast(block)
+    parts = blocks(items)
+    if len(parts) > 1:
+        return cut_spans(docs, search_blocks(docs, parts))
+    phrases = docs.sparkSession.sparkContext.broadcast(parts[0])
 
-        def clean(texts: list[str], phrases=phrases) -> list[str]:
-            sizes, hit, _ = phrases.value.search(texts)
-            starts = np.cumsum([0, *(n + 1 for n in sizes)])
-            return [without_spans(t, merged(hit[a : a + n])) for t, a, n in zip(texts, starts[:-1], sizes, strict=True)]
+    def clean(texts: list[str]) -> list[str]:
+        sizes, hit, _ = phrases.value.search(texts)
+        starts = np.cumsum([0, *(n + 1 for n in sizes)])
+        return [without_spans(t, merged(hit[a : a + n])) for t, a, n in zip(texts, starts[:-1], sizes, strict=True)]
+
+    return rewrite_texts(docs, clean)
+
+
+def cut_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` from ``found``, without the spans of all blocks, which are cut at once."""
+    rows = found.select("document", F.col("document")["text"].alias("text"), "spans")
+
+    def cut(batches):
+        for part in slices(batches):
+            pairs = zip(part.column("text").to_pylist(), part.column("spans").to_pylist(), strict=True)
+            new = [t and without_spans(t, [(s["start"], s["stop"]) for s in spans]) for t, spans in pairs]
+            yield pa.RecordBatch.from_arrays([part.column("document"), pa.array(new, pa.string())], names=["document", "text"])
 
-        docs = rewrite_texts(docs, clean)
-    return docs
+    done = rows.mapInArrow(cut, rows.select("document", "text").schema)
+    return done.select([F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def run_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.fill import fill_nulls_by_type
+from courtside.operators.numbering import numbered
 from courtside.schema import RAW_TABLES
 from courtside.sources.raw import read_raw, read_raw_as_delivered
 
@@ -41,8 +42,8 @@ def value_counts(columns: dict[str, DataFrame]) -> DataFrame:
     """Frequency table of each named one-column frame, most frequent first.
 
     ``position`` numbers the distinct values of one column by count
-    descending, then value.  Intended for id columns whose distinct values
-    are bounded by the domain (franchises, season ids).
+    descending, then value.  Positions come from sorted partitions and their
+    row counts, so a column may have any number of values (player ids, say).
     """
     out = None
     for name, df in columns.items():
@@ -54,8 +55,7 @@ def value_counts(columns: dict[str, DataFrame]) -> DataFrame:
             .withColumn("column_name", F.lit(name))
         )
         out = part if out is None else out.unionByName(part)
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value"))
-    return out.select("column_name", "value", "count", F.row_number().over(w).cast("long").alias("position"))
+    return numbered(out.select("column_name", "value", "count"), ["column_name"], [F.desc("count"), "value"])
 
 
 def away_id_mismatch_count(raw_games: DataFrame) -> DataFrame:

@@ -123,8 +123,8 @@ def read_csv_filled(
 
 
 # ---------------------------------------------------------------- type inference
-_LONG = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_LONG = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def infer_text_types(text: DataFrame) -> list[tuple[str, str]]:

@@ -22,8 +22,11 @@ from courtside.llm.components import BitFilter, components, written
 from courtside.llm.texts import hashed_words, map_texts, mixed
 
 WORDS, PERCENT = 5, 80
-#: Minwise tokens per document, and how many of them each node chooses at its first levels.
-TOKENS, CHOSEN = 128, 2
+#: Minwise tokens per document.
+TOKENS = 128
+#: Levels at which every node chooses two tokens to branch by, and nodes of 16 that still do so below.
+BRANCHING, LATER = 4, 3
+TURNS = np.arange(1, 3, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
 #: Independent trees: a pair at the threshold misses all of them with a probability below 0.001.
 TREES = 3
 #: A pair is worth a look at its full sets if so many tokens agree: three deviations below 80 %.
@@ -53,15 +56,21 @@ def minwise(known: np.ndarray) -> np.ndarray:
     return np.min(least, axis=0) if least else np.zeros(TOKENS, np.uint32)
 
 
-def leaves(tokens: np.ndarray, depth: int) -> np.ndarray:
-    """The leaves of all trees that each row of minwise tokens reaches."""
-    tokens, rows = tokens.astype(np.uint64), np.arange(len(tokens))[:, None]
-    nodes = np.tile(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), (len(tokens), 1))
+def leaves(tokens: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The leaves of all trees that each row of minwise tokens reaches.
+
+    Each of the first nodes of a path branches, of later ones only a few do.  These make up for the
+    similar documents that part there, and keep the number of leaves from growing in leaps.
+    """
+    tokens, rows = tokens.astype(np.uint64), np.repeat(np.arange(len(tokens)), TREES)
+    nodes = np.tile(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), len(tokens))
     for level in range(depth):
-        turns = np.arange(1, 1 + (CHOSEN if level < 4 or level % 4 == 0 else 1), dtype=np.uint64)
-        nodes = mixed(nodes[:, :, None] + turns * np.uint64(0xD1B54A32D192ED03)).reshape(len(tokens), -1)
+        branching = np.flatnonzero((level < BRANCHING) | (nodes >> np.uint64(60) < np.uint64(LATER)))
+        rows = np.concatenate([rows, rows[branching]])
+        nodes = mixed(np.concatenate([nodes + TURNS[0], nodes[branching] + TURNS[1]]))
         nodes = mixed(nodes ^ tokens[rows, (nodes % np.uint64(TOKENS)).astype(np.int64)])
-    return nodes
+    order = np.argsort(rows, kind="stable")
+    return np.split(nodes[order], np.flatnonzero(np.diff(rows[order])) + 1)
 
 
 def sketches(docs: DataFrame, words: int, depth: int) -> DataFrame:
@@ -75,7 +84,7 @@ def sketches(docs: DataFrame, words: int, depth: int) -> DataFrame:
             "n_shingles": [len(known) for known in sets],
             "digest": [xxhash.xxh3_128_digest(known.tobytes()) for known in sets],
             "sketch": [row.tobytes() for row in short],
-            "leaves": list(leaves(tokens, depth).view(np.int64)),
+            "leaves": [found.view(np.int64) for found in leaves(tokens, depth)],
         }
 
     schema = "n_shingles long, digest binary, sketch binary, leaves array<long>"

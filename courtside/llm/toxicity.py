@@ -91,7 +91,9 @@ def count_pairs(rows: DataFrame) -> DataFrame:
         once = np.unique(mixed(pair_keys(first, second) + mixed(context + np.uint64(1))), return_index=True)[1]
         return {"first": first[once].view(np.int64), "second": second[once].view(np.int64), "context": context[once].astype(np.int32)}
 
-    different = gather(rows.select("text", "toxic"), list_contexts, "first long, second long, context int").distinct()
+    listed = gather(rows.select("text", "toxic"), list_contexts, "first long, second long, context int")
+    # Dealt out by pair, contexts are told apart and counted in one shuffle; a pair has a bounded number.
+    different = listed.repartition("first", "second").distinct()
     toxic = F.col("context") % 2
     return different.groupBy("first", "second").agg(F.sum(1 - toxic).alias("ordinary"), F.sum(toxic).alias("toxic"))
 

@@ -20,9 +20,9 @@ class BitFilter:
         self.bits = bits
         place = F.shiftrightunsigned(column, 64 - bits)
         bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned({column}, {64 - bits}) & 63 AS INT))")
-        filled = numbers.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("set")).toPandas()
+        filled = numbers.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("set")).toArrow()
         self.words = np.zeros(1 << (bits - 6), np.uint64)
-        self.words[filled["word"].to_numpy(np.int64)] = filled["set"].to_numpy(np.int64).view(np.uint64)
+        self.words[filled["word"].to_numpy()] = filled["set"].to_numpy().view(np.uint64)
 
     def may_hold(self, numbers: np.ndarray) -> np.ndarray:
         place = numbers.view(np.uint64) >> np.uint64(64 - self.bits)

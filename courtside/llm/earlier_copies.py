@@ -37,11 +37,19 @@ SPAN = "doc_id long, version int, start long, stop long"
 
 # ---------------------------------------------------------------- anchors
 def anchors(letters: np.ndarray) -> np.ndarray:
-    """The anchor of each string of ``LENGTH`` bytes, as a number."""
+    """The anchor of each string of ``LENGTH`` bytes, as a number of 32 bits.
+
+    Different anchors may share a number, which only makes their suffixes meet in vain.
+    """
     least, width, span = fingerprints(BYTES[letters], ANCHOR), 1, LENGTH - ANCHOR + 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    return mixed(np.minimum(least[: len(least) - (span - width)], least[span - width :]))
+    return (mixed(np.minimum(least[: len(least) - (span - width)], least[span - width :])) >> np.uint64(32)).astype(np.int32)
+
+
+def anchor_filter(found: DataFrame, bits: int) -> BitFilter:
+    """Which anchors may be among the given ones."""
+    return BitFilter(found.select(F.shiftleft(F.col("anchor").cast("long"), 32).alias("anchor")), "anchor", bits)
 
 
 def stretches(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,9 +88,9 @@ def occurrences(known: DataFrame) -> DataFrame:
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             for _, _, _, _, found in stretches(part.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["anchor"])
+                yield pa.RecordBatch.from_arrays([pa.array(found)], names=["anchor"])
 
-    return known.mapInArrow(list_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
+    return known.mapInArrow(list_anchors, "anchor int").groupBy("anchor").count().where("count > 1")
 
 
 def parts(known: DataFrame, wanted: BitFilter, unwanted: BitFilter | None, single: bool) -> DataFrame:
@@ -96,20 +104,20 @@ def parts(known: DataFrame, wanted: BitFilter, unwanted: BitFilter | None, singl
             sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             begins = np.cumsum(sizes) - sizes
             for letters, rows, starts, stops, found in stretches(part.column("text")):
-                kept = wanted.may_hold(found)
+                kept = wanted.may_hold(found.astype(np.int64) << 32)
                 if unwanted is not None:
-                    kept &= ~unwanted.may_hold(found)
+                    kept &= ~unwanted.may_hold(found.astype(np.int64) << 32)
                 rows, starts, stops, found = rows[kept], starts[kept], stops[kept], found[kept]
                 if single:
                     counts = stops - starts - LENGTH + 1
                     places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                     starts, rows, found = np.repeat(starts, counts) + places, np.repeat(rows, counts), np.repeat(found, counts)
                     stops = starts + LENGTH
-                columns = [pa.array(found.view(np.int64)), ids.take(pa.array(rows)), versions.take(pa.array(rows))]
+                columns = [pa.array(found), ids.take(pa.array(rows)), versions.take(pa.array(rows))]
                 columns += [pa.array(starts - begins[rows]), cut(letters, starts, stops)]
                 yield pa.RecordBatch.from_arrays(columns, names=["anchor", "doc_id", "version", "start", "part"])
 
-    return known.mapInArrow(list_parts, "anchor long, doc_id long, version int, start long, part binary")
+    return known.mapInArrow(list_parts, "anchor int, doc_id long, version int, start long, part binary")
 
 
 # ---------------------------------------------------------------- matches
@@ -201,8 +209,8 @@ def earlier_spans(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
     several = written(occurrences(known), "anchors")
     common = several.where(F.col("count") > COMMON)
-    often = None if common.isEmpty() else BitFilter(common, "anchor", bits=22)
-    runs = parts(known, BitFilter(several, "anchor", bits=27), often, single=False)
+    often = None if common.isEmpty() else anchor_filter(common, bits=22)
+    runs = parts(known, anchor_filter(several, bits=26), often, single=False)
     found = runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match_sorted, SPAN)
     if often is not None:
         suffixes = parts(known, often, None, single=True)
@@ -212,6 +220,23 @@ def earlier_spans(docs: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the ``spans`` of each row; only texts that may have some are shuffled."""
+    place = F.xxhash64("doc_id", "version").alias("place")
+    sent = docs.sparkSession.sparkContext.broadcast(BitFilter(spans.select(place), "place"))
+    rows = docs.select("doc_id", F.hash("text").alias("version"), "text").select("*", place)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = sent.value.may_hold(batch.column("place").to_numpy())
+            yield batch.set_column(3, "found", pa.array(found, pa.bool_()))
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    sifted = rows.mapInArrow(sift, f"doc_id {id_type}, version int, text string, found boolean")
+    found = sifted.where("found").join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+    return found.union(sifted.where("NOT found").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType)))
+
+
 def remove_earlier(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of each row.
 
@@ -221,8 +246,7 @@ def remove_earlier(docs: DataFrame) -> DataFrame:
     from others, rows that share an id take nothing from each other.  A long text is indexed piece by
     piece.  Other columns have no part in it.
     """
-    own = [docs["doc_id"], F.hash(docs["text"]).alias("version"), docs["text"]]
-    rows = docs.select(own).join(written(earlier_spans(docs), "spans"), ["doc_id", "version"], "left")
+    rows = with_spans(docs, written(earlier_spans(docs), "spans"))
 
     def remove(doc_id: list[int], text: list[str], spans: list[list[dict] | None]) -> dict:
         found: dict[str, list] = {"doc_id": doc_id, "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
@@ -242,7 +266,7 @@ def remove_earlier(docs: DataFrame) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return gather(
-        rows.select("doc_id", "text", "spans"), remove, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"
+        rows, remove, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 

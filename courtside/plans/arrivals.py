@@ -51,6 +51,31 @@ def csv_folder_load(spark: SparkSession, folder: str, target: str) -> DataFrame:
     return report.join(blank_texts(league_store(spark, target)), "table_name")
 
 
+def table_sums(store: ParquetStore) -> DataFrame:
+    """``table_name``, the ``points`` of each stored table that has some, and the ``text_length`` of its texts."""
+    points = {"games": F.sum(F.col("pts_home") + F.col("pts_away")), "games_details": F.sum("pts")}
+
+    def sums(table: str) -> DataFrame:
+        texts = [f.name for f in STORED_SCHEMAS[table].fields if isinstance(f.dataType, T.StringType)]
+        length = sum((F.coalesce(F.sum(F.length(c)), F.lit(0)) for c in texts), F.lit(0).cast("long"))
+        rows = store.read(table, STORED_SCHEMAS[table])
+        found = rows.agg(points.get(table, F.lit(None)).cast("double").alias("points"), length.alias("text_length"))
+        return found.select(F.lit(table).alias("table_name"), "points", "text_length")
+
+    return reduce(DataFrame.unionByName, map(sums, LOAD_ORDER))
+
+
+def plain_csv_load(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load ``teams.csv``, ``players.csv``, ``games.csv`` and ``games_details.csv`` without arrival times.
+
+    The first row in file order holds a key, rows of an earlier load keep theirs.  Returns per stored
+    table its rows, the rows that this run added, its points and the length of its texts, which tell
+    whether two loads stored the same.
+    """
+    report = normalising_load(spark, RawTables.read_plain_csv(spark, folder), target)
+    return report.join(table_sums(league_store(spark, target)), "table_name")
+
+
 def held_box_scores(store: ParquetStore) -> DataFrame:
     """Box scores in quarantine: those held whose game or team is still not stored."""
     held = store.read(HELD, RAW_SCHEMAS["games_details"])

@@ -22,7 +22,7 @@ from courtside.functions.fill import fill_nulls_by_type
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
 
-_COMMON = {
+CSV_OPTIONS = {
     "header": True,
     "quote": '"',
     "escape": '"',
@@ -46,7 +46,15 @@ _NULL_MARKER = "\u0000"
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null: str = "") -> None:
     """Write ``df`` as header CSV files under ``path``, nulls as the text ``null``."""
-    df.write.mode(mode).options(**_COMMON).option("nullValue", null).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).option("nullValue", null).csv(path)
+
+
+def null_tokens_to_null(text: DataFrame, null_tokens: Collection[str], keep: Collection[str] = ()) -> DataFrame:
+    """The text columns with null where a field is exactly one of ``null_tokens``; those in ``keep`` as they are."""
+    if not null_tokens:
+        return text
+    columns = [(name, F.col(f"`{name}`")) for name in text.columns]
+    return text.select(*[c if name in keep else F.when(~c.isin(*null_tokens), c).alias(name) for name, c in columns])
 
 
 def read_csv_text(
@@ -59,16 +67,13 @@ def read_csv_text(
     without ``multi_line`` large files are split, and a line is a row.
     """
     text = (
-        spark.read.options(**_COMMON)
+        spark.read.options(**CSV_OPTIONS)
         .option("multiLine", multi_line)
         .option("nullValue", _NULL_MARKER)
         .option("inferSchema", False)
         .csv(path)
     )
-    if not null_tokens:
-        return text
-    columns = [(name, F.col(f"`{name}`")) for name in text.columns]
-    return text.select(*[F.when(~c.isin(*null_tokens), c).alias(name) for name, c in columns])
+    return null_tokens_to_null(text, null_tokens)
 
 
 def parse_text(col: Column, dtype: T.DataType) -> Column:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.schema import RAW_SCHEMAS
-from courtside.sources.csv import NULL_TOKENS, read_csv_by_header
+from courtside.sources.csv import NULL_TOKENS, bind_by_header, read_csv_by_header
+from courtside.sources.csv_records import read_csv_in_order
 
 
 def raw_path(data_dir: str, table: str) -> str:
@@ -63,6 +66,23 @@ class RawTables:
         root = folder.rstrip("/")
         return cls(*(read_csv_by_header(spark, f"{root}/{t}", RAW_SCHEMAS[t], NULL_TOKENS, multi_line) for t in names))
 
+    @classmethod
+    def read_plain_csv(cls, spark: SparkSession, folder: str, arrived: dt.datetime | None = None) -> "RawTables":
+        """Raw tables from ``teams.csv``, ``players.csv`` and so on, files that tell no arrival times.
+
+        Rows count as arriving one after the other in file order, from ``arrived`` (by default the
+        time of the call) on, so that the first row of a key is the one that stands first.
+        """
+        start = int((arrived or dt.datetime.now(dt.timezone.utc)).timestamp() * 1_000_000)
+
+        def table(name: str) -> DataFrame:
+            text = read_csv_in_order(spark, f"{folder.rstrip('/')}/{name}.csv", NULL_TOKENS)
+            declared = [f for f in RAW_SCHEMAS[name] if f.name != "ingested_at"]
+            rows = bind_by_header(text, T.StructType([*declared, T.StructField("position", T.LongType())]))
+            return rows.withColumn("ingested_at", F.timestamp_micros(F.col("position") + start)).drop("position")
+
+        return cls(*map(table, ("teams", "players", "games", "games_details")))
+
     def delivered_schemas(self) -> dict[str, T.StructType]:
         """Schemas of the delivered files (or of the frames when built in memory)."""
         names = ("teams", "players", "games", "games_details")

@@ -101,7 +101,7 @@ def load_arrival(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
     store.create_if_absent(HELD, RAW_SCHEMAS["games_details"])
     held = store.read(HELD, RAW_SCHEMAS["games_details"])
     waiting = held
-    if store.count("games_details"):
+    if store.exists("games_details"):
         waiting = held.join(store.read("games_details").select(*KEY), KEY, "left_anti")
     # Written, as the load below changes what the plan would read.
     again = new_run_dir(spark, "waiting")

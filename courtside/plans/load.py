@@ -312,7 +312,7 @@ def quarantine_rejects(store: ParquetStore, rejects: DataFrame) -> None:
     The table only grows.  A row that is offered again and stored once its
     parent has come stays listed as rejected at first.
     """
-    if store.count("load_rejects"):
+    if store.exists("load_rejects"):
         listed = store.read("load_rejects", rejects.schema).select("table_name", "row_key", "ingested_at").distinct()
         same = [rejects[c].eqNullSafe(listed[c]) for c in listed.columns]
         rejects = rejects.join(listed, same, "left_anti")
@@ -369,18 +369,18 @@ def normalising_load(
         raw.teams, raw.players, window.apply(raw.games), window.apply(raw.games_details), data_dir=raw.data_dir
     )
     store = league_store(spark, target)
-    result: dict[str, tuple[int, int]] = {}
+    added: dict[str, int] = {}
 
     def keys(name: str) -> DataFrame:
         return store.read(name, STORED_SCHEMAS[name]).select(*STORED_SPECS[name].key)
 
-    result["teams"] = store.insert_absent("teams", load_teams(raw.teams, ()), ["team_id"])
-    result["players"] = store.insert_absent("players", load_players(raw.players, raw.games_details), ["player_id"])
-    result["player_seasons"] = store.insert_absent(
+    added["teams"] = store.insert_absent("teams", load_teams(raw.teams, ()), ["team_id"])
+    added["players"] = store.insert_absent("players", load_players(raw.players, raw.games_details), ["player_id"])
+    added["player_seasons"] = store.insert_absent(
         "player_seasons", load_player_seasons(raw.players, keys("teams"), ()), list(STORED_SPECS["player_seasons"].key)
     )
-    result["games"] = store.insert_absent("games", load_games(raw.games, keys("teams"), ()), ["game_id"])
-    result["games_details"] = store.insert_absent(
+    added["games"] = store.insert_absent("games", load_games(raw.games, keys("teams"), ()), ["game_id"])
+    added["games_details"] = store.insert_absent(
         "games_details",
         load_games_details(raw.games_details, keys("games"), keys("players"), keys("teams"), ()),
         ["game_id", "player_id"],
@@ -388,7 +388,7 @@ def normalising_load(
     if quarantine:
         quarantine_rejects(store, load_rejects(raw, StoredTables.from_store(store)))
 
-    counts = [(t, result[t][1], result[t][0]) for t in LOAD_ORDER]
+    counts = [(t, store.count(t), added[t]) for t in LOAD_ORDER]
     return spark.createDataFrame(counts, "table_name string, stored_rows long, added_rows long")
 
 

@@ -8,9 +8,11 @@ missing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -35,10 +37,13 @@ class ParquetStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _writer(self, table: str, rows: DataFrame):
-        """A writer whose tasks hold few partition values each, so folders get few and even files."""
+    def _writer(self, table: str, rows: DataFrame, last: Callable[[DataFrame], DataFrame] = lambda out: out):
+        """A writer whose tasks hold few partition values each, so folders get few and even files.
+
+        ``last`` is applied in the tasks that write, whose repeats after a failure count once.
+        """
         columns = self.partitions.get(table)
-        return rows.hint("rebalance", *columns).write.partitionBy(*columns) if columns else rows.write
+        return last(rows.hint("rebalance", *columns)).write.partitionBy(*columns) if columns else last(rows).write
 
     def create_if_absent(self, table: str, schema: T.StructType) -> None:
         """Create an empty table with ``schema`` unless the table already exists."""
@@ -56,43 +61,35 @@ class ParquetStore:
         df = reader.parquet(self.path(table))
         return df.select(*schema.fieldNames()) if schema is not None else df
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        self._writer(table, rows).mode("append").parquet(self.path(table))
-
     def append(self, table: str, rows: DataFrame) -> int:
-        """Append ``rows`` and return how many were written.
+        """Append ``rows`` and return how many were written, as counted by the write itself.
 
-        The count is the table's row count after the write minus before it
-        (both answered from Parquet metadata), which assumes one writer per
-        table at a time, as the load does.
+        Other writers may add to the table at the same time.
         """
-        before = self.count(table)
-        self._write(table, rows)
-        return self.count(table) - before
+        seen = Observation()
+        self._writer(table, rows, lambda out: out.observe(seen, F.count(F.lit(1)).alias("rows"))).mode("append").parquet(self.path(table))
+        return seen.get["rows"]
 
-    def insert_absent(self, table: str, candidates: DataFrame, key: Sequence[str]) -> tuple[int, int]:
-        """Append the candidate rows whose key is not stored yet.
+    def insert_absent(self, table: str, candidates: DataFrame, key: Sequence[str]) -> int:
+        """Append the candidate rows whose key is not stored yet, and return how many these are.
 
-        Candidates must already hold at most one row per key.  Returns
-        ``(inserted, stored)``: rows added and the table's rows afterwards.
-        An absent or empty table is written without the key check; the
-        append creates it.
+        Candidates must already hold at most one row per key.  An absent
+        table is written without the key check; the append creates it.
         """
-        before = self.count(table)
-        new = candidates
-        if before:
+        if self.exists(table):
             stored = self.read(table, candidates.schema).select(*key)
-            new = candidates.join(stored, on=list(key), how="left_anti").select(*candidates.columns)
-        self._write(table, new)
-        after = self.count(table)
-        return after - before, after
+            candidates = candidates.join(stored, on=list(key), how="left_anti").select(*candidates.columns)
+        return self.append(table, candidates)
 
-    def count(self, table: str) -> int:
-        """Rows stored in ``table`` (0 when it does not exist yet or holds no files)."""
+    def exists(self, table: str) -> bool:
+        """Whether any file of ``table`` is stored."""
         try:
-            return self.spark.read.parquet(self.path(table)).count()
-        except Exception as err:
-            absent = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")
-            if any(marker in str(err) for marker in absent):
-                return 0
+            return bool(self.spark.read.parquet(self.path(table)).columns)
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
             raise
+
+    def count(self, table: str) -> int:
+        """Rows stored in ``table``, from its files' metadata (0 when it does not exist yet)."""
+        return self.spark.read.parquet(self.path(table)).count() if self.exists(table) else 0

@@ -1,32 +1,35 @@
-"""Continuous load of all four raw tables, with held rows, name upserts and live leaders.
+"""Continuous load of all four raw tables, right in whatever order rows arrive, with live leaders.
 
 The four raw streams are merged into one stream of envelopes (table name,
-arrival time, the row as JSON), so every micro-batch sees the arrivals of all
-tables together and processes them parents first: teams, players, player
-seasons, games, box scores.
-
-State kept under the target folder:
-
-- ``teams``, ``player_seasons``, ``games``, ``games_details``: stored keyed
-  tables, grown only by insert-if-absent appends.
-- ``player_names``: a log of name candidates (roster names rank before
-  box-score names, then earliest delivery).  The stored players table is the
-  best candidate per id, so a roster row arriving after a box-score name
-  replaces that name (an upsert expressed as a log).
-- ``held_<table>``: rows whose parents had not arrived, one version per
-  micro-batch; each batch retries the previous version with its arrivals.
+arrival time, the row as JSON), so a micro-batch may hold rows of any table.
+A batch only appends its rows to a log per table, so it costs as much as its
+own arrivals, however many rows came before or still wait for a parent.
+
+What is stored is decided when it is read, by the rules of the batch load
+over all logged rows.  Nothing has to be taken back when a game or team
+comes after its box scores, when an earlier delivery becomes valid after a
+later one, or when a roster row brings a better name.
+
+From time to time the logs are compacted to the rows that can still decide
+something: of every key those up to its first valid one, as later ones have
+lost for good.  Readers use the latest compaction and the batches after it.
+
+State under the target folder:
+
+- ``log_<table>/batch=<id>``: the rows of each micro-batch.
+- ``compacted_<table>/upto=<id>`` and ``compactions``: the compacted rows of
+  all batches up to one, and the list of compactions that are complete.
 - ``weekly_productivity`` (optional): per season and week, rewritten for the
-  seasons a batch touches; leaders are ranked from it when read.
+  seasons that a batch touches; leaders are ranked from it when read.
 
-Writes are keyed by the micro-batch id or are insert-if-absent, so a batch
-replayed after a stop leaves the same state.
+A batch or compaction replayed after a stop overwrites its own folder.
 """
 
 from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,31 +39,17 @@ from courtside.operators.dedupe import first_per_key
 from courtside.operators.integrity import has_parent
 from courtside.operators.ranking import top_k_per_group
 from courtside.plans.leaders import weekly_productivity
-from courtside.plans.load import (
-    StoredTables,
-    detail_candidates,
-    game_candidates,
-    load_player_seasons,
-    load_teams,
-    shape_games,
-)
-from courtside.schema import RAW_SCHEMAS, STORED_SCHEMAS, STORED_SPECS
+from courtside.plans.load import StoredTables
+from courtside.schema import LOAD_ORDER, RAW_SCHEMAS, STORED_SPECS
+from courtside.sources.raw import RawTables
 from courtside.sources.tables import ParquetStore
 
 STREAM_TABLES = ("teams", "players", "games", "games_details")
 ENVELOPE_SCHEMA = "table_name string, ingested_at timestamp, payload string"
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-NAME_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("player_id", T.LongType()),
-        T.StructField("player_name", T.StringType()),
-        T.StructField("source", T.IntegerType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("game_id", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
+_COMPACTIONS = T.StructType([T.StructField("batch", T.LongType())])
+#: Batches between two compactions.
+COMPACT_EVERY = 100
 
 
 def _payload_schema(table: str) -> T.StructType:
@@ -87,138 +76,106 @@ def merged_stream(streams: dict[str, DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+# ---------------------------------------------------------------- compaction
+def _up_to_first_valid(rows: DataFrame, valid: Column, key: list[str]) -> DataFrame:
+    """Of every key one copy of each delivery, up to the first one that is valid."""
+    first = rows.where(valid).groupBy(*key).agg(F.min("ingested_at").alias("_first"))
+    open_rows = rows.join(first, key, "left").where("_first IS NULL OR ingested_at <= _first")
+    return first_per_key(open_rows.drop("_first"), [*key, "ingested_at"], ["ingested_at"])
+
+
+def deciding_rows(raw: RawTables) -> RawTables:
+    """The rows that can still have a part in what is stored, whatever rows follow.
+
+    A stored parent stays stored, so a valid row keeps its key from all later
+    ones, while an earlier row that still lacks a parent may take it yet.  Of
+    box scores, the one that first names a player is kept as well.
+    """
+    stored = StoredTables.from_raw(raw)
+    teams, games = stored.key_set("teams"), stored.key_set("games")
+    roster = first_per_key(fill_nulls_by_type(raw.players), ["player_id", "team_id", "season"], ["ingested_at"])
+
+    flagged = has_parent(fill_nulls_by_type(raw.games), "team_id_home", teams, "team_id", "_home", small=True)
+    flagged = has_parent(flagged, "team_id_away", teams, "team_id", "_away", small=True)
+    kept_games = _up_to_first_valid(flagged, F.col("_home") & F.col("_away"), list(STORED_SPECS["games"].key))
+
+    details = fill_nulls_by_type(raw.games_details)
+    flagged = has_parent(details, "team_id", teams, "team_id", "_team", small=True)
+    flagged = has_parent(flagged, "game_id", games, "game_id", "_game")
+    kept = _up_to_first_valid(flagged, F.col("_team") & F.col("_game"), list(STORED_SPECS["games_details"].key))
+    names = first_per_key(details, ["player_id"], ["ingested_at", "game_id"])
+    return RawTables(
+        first_per_key(raw.teams, ["team_id"], ["ingested_at"]),
+        roster.select(raw.players.columns),
+        kept_games.select(raw.games.columns),
+        kept.select(raw.games_details.columns).union(names.select(raw.games_details.columns)),
+    )
+
+
 class LeagueStreamLoad:
     """foreachBatch logic of the continuous league load (see the module notes)."""
 
-    def __init__(self, spark: SparkSession, target: str, track_leaders: bool = False):
+    def __init__(self, spark: SparkSession, target: str, track_leaders: bool = False, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.store = ParquetStore(spark, target)
         self.track_leaders = track_leaders
-
-    # ------------------------------------------------------------ state access
-    def _held(self, table: str, batch_id: int) -> DataFrame:
-        schema = RAW_SCHEMAS[table]
-        if batch_id == 0:
-            return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.store.path('held_' + table)}/batch={batch_id - 1}")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
-
-    def _write_held(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.store.path('held_' + table)}/batch={batch_id}")
-
-    def players(self) -> DataFrame:
-        """Stored players: the best name candidate per id (roster first, then earliest)."""
-        self.store.create_if_absent("player_names", NAME_LOG_SCHEMA)
-        log = self.spark.read.schema(NAME_LOG_SCHEMA).parquet(self.store.path("player_names"))
-        best = first_per_key(log.drop("batch"), ["player_id"], ["source", "ingested_at", "game_id"])
-        return best.select("player_id", "player_name")
+        self.compact_every = compact_every
+        self.store.create_if_absent("compactions", _COMPACTIONS)
+        for table in STREAM_TABLES:
+            self.store.create_if_absent(f"log_{table}/batch=-1", RAW_SCHEMAS[table])
+
+    # ------------------------------------------------------------ what has arrived
+    def arrived(self) -> RawTables:
+        """All logged rows that can have a part in what is stored."""
+        done = self.store.read("compactions", _COMPACTIONS).agg(F.max("batch")).first()[0]
+
+        def rows(table: str) -> DataFrame:
+            schema = RAW_SCHEMAS[table]
+            log = self.store.read(f"log_{table}", T.StructType([*schema, T.StructField("batch", T.LongType())]))
+            if done is None:
+                return log.drop("batch")
+            recent = log.where(F.col("batch") > done).drop("batch")
+            return self.store.read(f"compacted_{table}/upto={done}", schema).union(recent)
+
+        return RawTables(*map(rows, STREAM_TABLES))
 
     def stored(self) -> StoredTables:
-        return StoredTables(
-            teams=self.store.read("teams", STORED_SCHEMAS["teams"]),
-            players=self.players(),
-            player_seasons=self.store.read("player_seasons", STORED_SCHEMAS["player_seasons"]),
-            games=self.store.read("games", STORED_SCHEMAS["games"]),
-            games_details=self.store.read("games_details", STORED_SCHEMAS["games_details"]),
-        )
+        """The five keyed tables, as a batch load of all rows so far would store them."""
+        return StoredTables.from_raw(self.arrived())
 
     # ------------------------------------------------------------ one batch
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            self._handle(batch, batch_id)
+            for table in STREAM_TABLES:
+                rows = open_envelope(batch, table)
+                rows.write.mode("overwrite").parquet(self.store.path(f"log_{table}/batch={batch_id}"))
+            if self.track_leaders:
+                self._refresh_productivity({t: open_envelope(batch, t) for t in STREAM_TABLES})
         finally:
             batch.unpersist()
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = {t: open_envelope(batch, t) for t in STREAM_TABLES}
-        store = self.store
-
-        store.insert_absent("teams", load_teams(arrived["teams"]), ["team_id"])
-        teams = store.read("teams", STORED_SCHEMAS["teams"])
-
-        self._log_names(arrived["players"], arrived["games_details"], batch_id)
-        players = self.players()
-
-        roster = arrived["players"].unionByName(self._held("players", batch_id))
-        roster_ok = has_parent(
-            fill_nulls_by_type(roster), "team_id", teams, "team_id", "_ok", small=True
-        )
-        store.insert_absent(
-            "player_seasons",
-            load_player_seasons(roster, teams),
-            list(STORED_SPECS["player_seasons"].key),
-        )
-        self._write_held("players", roster_ok.filter(~F.col("_ok")).drop("_ok").select(*roster.columns), batch_id)
-
-        games = arrived["games"].unionByName(self._held("games", batch_id))
-        flagged = has_parent(game_candidates(games), "team_id_home", teams, "team_id", "_home", small=True)
-        flagged = has_parent(flagged, "team_id_away", teams, "team_id", "_away", small=True)
-        valid = flagged.filter(F.col("_home") & F.col("_away")).drop("_home", "_away")
-        store.insert_absent("games", shape_games(first_per_key(valid, ["game_id"], ["ingested_at"])), ["game_id"])
-        held_games = games.join(
-            flagged.filter(~(F.col("_home") & F.col("_away"))).select("game_id", "ingested_at").distinct(),
-            ["game_id", "ingested_at"],
-            "left_semi",
-        )
-        self._write_held("games", held_games, batch_id)
-        stored_games = store.read("games", STORED_SCHEMAS["games"])
-
-        details = arrived["games_details"].unionByName(self._held("games_details", batch_id))
-        flagged = detail_candidates(details)
-        flagged = has_parent(flagged, "team_id", teams, "team_id", "_team", small=True)
-        flagged = has_parent(flagged, "player_id", players, "player_id", "_player")
-        flagged = has_parent(flagged, "game_id", stored_games, "game_id", "_game")
-        ok = F.col("_team") & F.col("_player") & F.col("_game")
-        kept = flagged.filter(ok).select(*details.columns).drop(*STORED_SPECS["games_details"].dropped)
-        store.insert_absent(
-            "games_details",
-            first_per_key(kept, ["game_id", "player_id"], ["ingested_at"]).drop("ingested_at"),
-            ["game_id", "player_id"],
-        )
-        self._write_held("games_details", flagged.filter(~ok).select(*details.columns), batch_id)
-
-        if self.track_leaders:
-            self._refresh_productivity(games, details, stored_games)
-
-    def _log_names(self, roster: DataFrame, details: DataFrame, batch_id: int) -> None:
-        roster_names = fill_nulls_by_type(roster.select("player_id", "player_name", "ingested_at")).select(
-            "player_id", "player_name", F.lit(0).alias("source"), "ingested_at", F.lit(0).cast("long").alias("game_id")
-        )
-        box = fill_nulls_by_type(details.select("player_id", "player_name", "ingested_at", "game_id"))
-        box_names = first_per_key(box, ["player_id"], ["ingested_at", "game_id"]).select(
-            "player_id", "player_name", F.lit(1).alias("source"), "ingested_at", "game_id"
-        )
-        names = roster_names.unionByName(box_names).withColumn("batch", F.lit(batch_id).cast("long"))
-        (
-            names.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.store.path("player_names"))
-        )
-
-    def _refresh_productivity(self, games: DataFrame, details: DataFrame, stored_games: DataFrame) -> None:
-        touched = (
-            fill_nulls_by_type(games.select("season"))
-            .unionByName(
-                fill_nulls_by_type(details.select("game_id"))
-                .join(stored_games.select("game_id", "season"), "game_id")
-                .select("season")
-            )
-            .distinct()
-        )
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Store the rows of all batches up to ``batch_id`` that can still decide something."""
+        kept = deciding_rows(self.arrived())
+        for table in STREAM_TABLES:
+            kept.table(table).write.mode("overwrite").parquet(self.store.path(f"compacted_{table}/upto={batch_id}"))
+        # Listed last, so that readers never see half a compaction.
+        self.store.append("compactions", self.spark.createDataFrame([(batch_id,)], _COMPACTIONS))
+
+    def _refresh_productivity(self, arrived: dict[str, DataFrame]) -> None:
+        """Rewrite the weeks of all seasons with a game that this batch may have changed."""
         stored = self.stored()
-        scoped = StoredTables(
-            games=stored.games.join(F.broadcast(touched), "season", "left_semi"),
-            games_details=stored.games_details,
-            players=stored.players,
-            teams=stored.teams,
-            player_seasons=stored.player_seasons,
-        )
+        games = stored.games.select("game_id", "season", "team_id_home", "team_id_away")
+        ids = arrived["games"].select("game_id").union(arrived["games_details"].select("game_id")).distinct()
+        touched = games.join(ids, "game_id", "left_semi").select("season")
+        for side in ("team_id_home", "team_id_away"):
+            teams = F.broadcast(arrived["teams"].select(F.col("team_id").alias(side)))
+            touched = touched.union(games.join(teams, side, "left_semi").select("season"))
+        touched = F.broadcast(touched.distinct())
+        scoped = StoredTables(games=stored.games.join(touched, "season", "left_semi"), games_details=stored.games_details)
         (
             weekly_productivity(scoped)
             .write.mode("overwrite")
@@ -229,16 +186,17 @@ class LeagueStreamLoad:
 
     # ------------------------------------------------------------ results
     def report(self) -> DataFrame:
+        """``table_name`` and ``stored_rows`` of the five tables."""
         stored = self.stored()
-        counts = [(t, stored.table(t).count()) for t in ("teams", "players", "player_seasons", "games", "games_details")]
-        return self.spark.createDataFrame(counts, "table_name string, stored_rows long")
+        counts = [stored.table(t).agg(F.lit(t).alias("table_name"), F.count("*").alias("stored_rows")) for t in LOAD_ORDER]
+        return functools.reduce(DataFrame.union, counts)
 
     def weekly_leaders(self) -> DataFrame:
         """Current weekly leaders of all seasons, names joined at read time."""
         prod = self.spark.read.parquet(self.store.path("weekly_productivity"))
         prod = prod.withColumn("season", F.col("season").cast("long"))
         ranked = top_k_per_group(prod, ["season", "season_week"], "productivity", 1)
-        return ranked.join(self.players(), "player_id").select(
+        return ranked.join(self.stored().players, "player_id").select(
             "season", "season_week", "player_id", "player_name", "productivity"
         )
 
@@ -249,10 +207,11 @@ def start_league_load(
     checkpoint: str,
     track_leaders: bool = False,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> tuple[StreamingQuery, LeagueStreamLoad]:
     """Start the continuous load of the raw streams (teams, players, games, games_details)."""
     any_stream = next(iter(streams.values()))
-    loader = LeagueStreamLoad(any_stream.sparkSession, target, track_leaders)
+    loader = LeagueStreamLoad(any_stream.sparkSession, target, track_leaders, compact_every)
     writer = merged_stream(streams).writeStream.foreachBatch(loader.handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(), loader

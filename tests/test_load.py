@@ -1,4 +1,5 @@
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from league_fixture import league
@@ -209,3 +210,13 @@ def test_rejected_copies_are_listed_one_per_row(spark, monkeypatch):
     teams = raw_frame(spark, "teams", [{"team_id": 7, "abbreviation": "SEV", "ingested_at": at}] * 8)
     rows = load_module._rejected_duplicates(teams.select("team_id", "ingested_at"), ["team_id"]).collect()
     assert len(rows) == 7 and {r.row_key for r in rows} == {"7"}
+
+
+def test_each_of_two_writers_counts_its_own_rows(spark):
+    store = ParquetStore(spark, new_run_dir(spark, "two-writers"))
+    parts = [spark.range(i * 100, i * 100 + 10 + i, numPartitions=3) for i in range(2)]
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(lambda rows: store.append("ids", rows), parts)) == [10, 11]
+    assert store.insert_absent("ids", spark.range(105, 115), ["id"]) == 4
+    assert store.insert_absent("ids", spark.range(105, 115), ["id"]) == 0
+    assert store.count("ids") == 25 and not store.exists("others") and store.count("others") == 0

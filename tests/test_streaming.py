@@ -3,12 +3,14 @@ import datetime as dt
 import pytest
 from league_fixture import league
 from pyspark.sql import functions as F
+from raw_rows import T0, raw_frame
 
 from courtside.plans.leaders import weekly_leaders_all_seasons
 from courtside.plans.load import StoredTables
 from courtside.plans.records import team_season_records
 from courtside.schema import RAW_SCHEMAS
 from courtside.session import new_run_dir
+from courtside.sources.raw import RawTables
 from courtside.sources.tables import ParquetStore
 from courtside.streaming.league import start_league_load
 from courtside.streaming.simple import (
@@ -92,3 +94,31 @@ def test_league_stream_equals_batch_load(spark, raw):
     for table in ("teams", "players", "player_seasons", "games", "games_details"):
         assert _same(live.table(table), stored.table(table)), table
     assert _same(loader.weekly_leaders(), weekly_leaders_all_seasons(stored))
+
+
+@pytest.mark.parametrize("compact_every", [1, 100])
+def test_an_earlier_delivery_takes_its_key_once_its_parent_has_come(spark, compact_every):
+    game = {"game_id": 1, "team_id_away": 1, "season": 2020, "game_date_est": "2020-12-01"}
+    box = {"game_id": 1, "player_id": 5, "team_id": 1}
+    batches = [
+        {"teams": [{"team_id": 1}], "games_details": [{**box, "pts": 1.0, "player_name": "E. Five"}]},
+        # Team 2 is unknown yet, so the second delivery of the game is stored at first.
+        {"games": [{**game, "team_id_home": 2, "pts_home": 70.0}, {**game, "team_id_home": 1, "pts_home": 80.0}]},
+        {"games_details": [{**box, "pts": 9.0}], "players": [{"player_id": 5, "player_name": "Eve Five", "team_id": 2, "season": 2020}]},
+        {"teams": [{"team_id": 2}]},
+    ]
+    run, rows, found = new_run_dir(spark, "test-any-order"), {t: [] for t in ("teams", "players", "games", "games_details")}, []
+    for number, batch in enumerate(batches):
+        for table in rows:
+            part = raw_frame(spark, table, batch.get(table, []), T0 + dt.timedelta(minutes=number))
+            part.write.mode("append").parquet(f"{run}/in/{table}")
+        streams = {t: spark.readStream.schema(RAW_SCHEMAS[t]).parquet(f"{run}/in/{t}") for t in rows}
+        query, loader = start_league_load(streams, f"{run}/t", f"{run}/ck", True, compact_every=compact_every)
+        query.awaitTermination()
+        found.append([r.pts_home for r in loader.stored().games.collect()])
+    assert found == [[], [80.0], [80.0], [70.0]]
+    raw = RawTables(*[spark.read.schema(RAW_SCHEMAS[t]).parquet(f"{run}/in/{t}") for t in rows])
+    live, stored = loader.stored(), StoredTables.from_raw(raw)
+    for table in ("teams", "players", "player_seasons", "games", "games_details"):
+        assert _same(live.table(table), stored.table(table)), table
+    assert _same(loader.weekly_leaders(), weekly_leaders_all_seasons(stored))

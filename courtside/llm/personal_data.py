@@ -32,9 +32,18 @@ TERM = r"\p{L}{4,}"
 #: at least so many different surroundings.
 MOST_BITS, LEAST_CONTEXTS = 1.0, 3
 
+#: Matches of a text that are gathered at once.
+BLOCK = 256
+
 FOUND = "array<struct<start: long, stop: long, value: string, left: string, right: string>>"
 
 
+def in_blocks(values: Column) -> Column:
+    """The array cut into arrays of ``BLOCK`` elements; the last one may be shorter."""
+    cut = lambda whole: F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)), lambda start: F.slice(whole, start, BLOCK))
+    return F.transform(F.array(values), cut)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Every match with its place in code points and what stands on either side of it."""
     gaps = F.split(text, pattern, -1)
@@ -52,8 +61,13 @@ def matches(text: Column, pattern: str) -> Column:
         one = F.struct(start.alias("start"), stop.alias("stop"), part["value"].alias("value"), left.alias("left"), right.alias("right"))
         return F.struct(stop.alias("at"), F.concat(done["found"], F.array(one)).alias("found"))
 
-    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(FOUND).alias("found"))
-    found = F.aggregate(zipped, none, add, lambda done: done["found"])
+    def join(done: Column, block: Column) -> Column:
+        placed = F.aggregate(block, F.struct(done["at"].alias("at"), F.array().cast(FOUND).alias("found")), add)
+        return F.struct(placed["at"].alias("at"), F.concat(done["blocks"], F.array(placed["found"])).alias("blocks"))
+
+    # Appending copies what was found before, so matches are gathered in blocks, and blocks in a row.
+    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{FOUND}>").alias("blocks"))
+    found = F.flatten(F.aggregate(in_blocks(zipped), none, join, lambda done: done["blocks"]))
     return F.filter(found, lambda m: m["value"].isNotNull())
 
 

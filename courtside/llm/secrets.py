@@ -8,8 +8,9 @@ the scopes they lie in, paragraphs of the text, and count where an identifier an
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ CERTAIN = {
 LEAST_VALUE = 6
 #: Where a name may start, also after a prefix such as db_ or aws_.
 NAME = r"(?<![^\W_])"
+#: An address starts at most so many characters before its colon, so that no long run is read again and again.
+LONGEST_SCHEME = 32
 #: Kinds that count only as parts of a credential.
 WEAK = {
     "identifier": re.compile(rf"{NAME}(?i:user(?:_?name|_?id)?|login|account|client_?id|(?<!secret_)access_?key(?:_?id)?){VALUE}", re.ASCII),
     "secret": re.compile(rf"{NAME}(?i:pass(?:phrase)?|pwd|pin|secret_?(?:access_?)?key|private_?key|(?<!access_)(?<!public_)key|auth|credentials?){VALUE}", re.ASCII),
-    "endpoint": re.compile(rf"\b[a-z][a-z0-9+.]*://[^\s\"'<>]+|{NAME}(?i:host(?:name)?|server|endpoint|url)\x20*[:=]\x20*[\w.:/-]+", re.ASCII),
+    "endpoint": re.compile(rf"\b[a-z][a-z0-9+.]{{0,{LONGEST_SCHEME - 1}}}://[^\s\"'<>]+|{NAME}(?i:host(?:name)?|server|endpoint|url)\x20*[:=]\x20*[\w.:/-]+", re.ASCII),
 }
 KINDS = [*CERTAIN, *WEAK]
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"}
@@ -57,7 +60,8 @@ def linked_spans(text: str, certain: list[Span]) -> list[Span]:
     for kind, start, _ in certain + weak:
         scopes[bisect_right(ends, start)].add(ROLES.get(kind, kind))
     taken = sorted((start, stop) for _, start, stop in certain)
-    free = lambda start, stop: (i := bisect_right(taken, (stop - 1, len(text) + 1))) == 0 or max(e for _, e in taken[max(0, i - 3) : i]) <= start
+    reach = [0, *accumulate((stop for _, stop in taken), max)]
+    free = lambda start, stop: reach[bisect_left(taken, (stop,))] <= start
     return [(k, a, b) for k, a, b in weak if {"identifier", "secret"} <= scopes[bisect_right(ends, a)] and free(a, b)]
 
 

@@ -7,19 +7,22 @@ is usual from documents labelled as good, and labelled rows also set how short a
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.texts import SPACES, gather, hashed_words, labelled, map_texts, mixed, spread_sample
+from courtside.session import written
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED = 50, 50
 TREES, ROWS_PER_TREE = 100, 256
-#: Labelled documents that the forest and its threshold are fitted on, at most about so many.
-SAMPLE_ROWS = 20_000
+#: Decimal places of a score.
+DIGITS = 5
 #: Share of the documents labelled as good that the threshold has to keep.
 KEPT_GOOD = 0.998
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
 
 
 def repeated_words(words: np.ndarray) -> int:
@@ -100,7 +103,7 @@ class IsolationForest:
             for _ in range(self.depth):
                 node = 2 * node + (rows[at, column[node]] > split[node])
             total += length[node]
-        return 2 ** (-total / TREES / max(self.usual, 1e-9))
+        return np.round(2 ** (-total / TREES / max(self.usual, 1e-9)), DIGITS)
 
 
 def mean_path(rows: int) -> float:
@@ -109,20 +112,38 @@ def mean_path(rows: int) -> float:
 
 
 def fit_forest(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest | None, float]:
-    """The forest and the highest score that is kept; without good documents, all scores are."""
-    sample = spread_sample(labelled(docs, labels, "quality"), SAMPLE_ROWS).select("text", "quality")
-    schema = ", ".join(f"{c} long" for c in COUNTS) + ", quality int"
-    counted = gather(sample, lambda text, quality: statistics(text) | {"quality": quality}, schema).toPandas()
-    counted = counted[~fails_rules({c: counted[c].to_numpy() for c in COUNTS})]
-    rows, good = features({c: counted[c].to_numpy() for c in COUNTS}), counted["quality"].to_numpy() == 1
-    if good.sum() < 2:
+    """The forest and the highest score that is kept; without good documents, all scores are.
+
+    A tree isolates a few hundred rows, drawn from all good documents.  Where splits may lie, and
+    the highest score, follow from every labelled document.
+    """
+
+    def count(doc_id: list[int], text: list[str], quality: list[int]) -> dict:
+        counts = statistics(text)
+        passed = ~fails_rules(counts)
+        shares = dict(zip(FEATURES, features(counts)[passed].T, strict=True))
+        return {"doc_id": np.array(doc_id)[passed], "quality": np.array(quality)[passed]} | shares
+
+    known = labelled(docs, labels, "quality").select(F.col("doc_id").cast("long"), "text", F.col("quality").cast("int"))
+    rows = written(gather(known, count, "doc_id long, quality int, " + ", ".join(f"{c} double" for c in FEATURES)), "quality")
+    good = spread_sample(rows.where("quality = 1"), TREES * ROWS_PER_TREE).select(*FEATURES).toPandas()
+    if len(good) < 2:
         return None, 1.0
-    forest = IsolationForest(rows[good], rows.min(0), rows.max(0))
-    scores = forest.scores(rows)
+    ends = rows.agg(*[F.min(c) for c in FEATURES], *[F.max(c) for c in FEATURES]).first()
+    low, high = np.array(ends).reshape(2, -1)
+    forest = IsolationForest(good.sort_values(list(FEATURES)).to_numpy(), low, high)
+
+    @F.pandas_udf("double")
+    def score(*shares: pd.Series) -> pd.Series:
+        return pd.Series(forest.scores(np.stack(shares, axis=1)))
+
+    # Scores have few digits, so there are never many different ones.
+    tally = rows.groupBy(score(*FEATURES).alias("score")).agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+    tally = tally.toPandas().sort_values("score")
     # Between the good documents that must stay and the first bad one beyond them.
-    least = np.quantile(scores[good], KEPT_GOOD)
-    beyond = scores[~good & (scores > least)]
-    return forest, float((least + beyond.min()) / 2) if len(beyond) else float(scores.max())
+    least = tally["score"][tally["good"].cumsum() >= KEPT_GOOD * tally["good"].sum()].min()
+    beyond = tally["score"][(tally["bad"] > 0) & (tally["score"] > least)]
+    return forest, float((least + beyond.min()) / 2 if len(beyond) else tally["score"].max())
 
 
 def fails_rules(counts: dict[str, np.ndarray]) -> np.ndarray:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.components import BitFilter
-from courtside.llm.substrings import fingerprints
 from courtside.llm.texts import BYTES, gather, mixed, slices
 from courtside.session import written
 
@@ -30,6 +29,10 @@ from courtside.session import written
 LENGTH, ANCHOR = 50, 16
 #: Suffixes that a task works on at once, if a single anchor has no more.
 AT_ONCE = 1_000_000
+#: Bytes of text whose anchors are sought at once; few enough for a processor's cache.
+STEP = 1 << 16
+#: Bits of the hashes that tell which suffixes may have an equal one.
+HASH_BITS = 22
 #: Anchors that occur more often have their suffixes compared one by one, over many tasks.
 COMMON = 50_000
 SPAN = "doc_id long, version int, start long, stop long"
@@ -41,7 +44,10 @@ def anchors(letters: np.ndarray) -> np.ndarray:
 
     Different anchors may share a number, which only makes their suffixes meet in vain.
     """
-    least, width, span = fingerprints(BYTES[letters], ANCHOR), 1, LENGTH - ANCHOR + 1
+    least, width, span = BYTES[letters], 1, LENGTH - ANCHOR + 1
+    while width < ANCHOR:  # from the hashes of strings to those of strings twice as long
+        least, width = mixed(least[:-width]) + least[width:], 2 * width
+    least, width = mixed(least), 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     return (mixed(np.minimum(least[: len(least) - (span - width)], least[span - width :])) >> np.uint64(32)).astype(np.int32)
@@ -60,17 +66,20 @@ def stretches(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
     sizes = pc.fill_null(pc.binary_length(text), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     letters = np.frombuffer(b"".join(text.drop_null().cast(pa.binary()).to_pylist()), np.uint8)
     ends = np.cumsum(sizes)
-    for begin in range(0, max(len(letters) - LENGTH + 1, 0), AT_ONCE):
-        chosen = anchors(letters[begin : begin + AT_ONCE + LENGTH - 1])
-        places = np.arange(begin, begin + len(chosen))
-        rows = np.searchsorted(ends, places, "right")
-        whole = places + LENGTH <= ends[rows]
-        chosen, places, rows = chosen[whole], places[whole], rows[whole]
-        new = np.ones(len(chosen), bool)
-        new[1:] = (chosen[1:] != chosen[:-1]) | (rows[1:] != rows[:-1])
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(chosen))[: len(first)] - 1
-        yield letters, rows[first], places[first], places[last] + LENGTH, chosen[first]
+    for begin in range(0, max(len(letters) - LENGTH + 1, 0), STEP):
+        chosen = anchors(letters[begin : begin + STEP + LENGTH - 1])
+        # A run ends with its anchor, and with its row's last suffix; those that reach into the next row are left out.
+        inside = slice(*np.searchsorted(ends, [begin, begin + len(chosen) + LENGTH], "right"))
+        new = np.ones(len(chosen) + 1, bool)
+        new[1:-1] = chosen[1:] != chosen[:-1]
+        for border in (ends[inside] - begin, ends[inside] - begin - LENGTH + 1):
+            new[border[(border > 0) & (border < len(chosen))]] = True
+        edges = np.flatnonzero(new)
+        first, last = edges[:-1], edges[1:] - 1
+        rows = np.searchsorted(ends, first + begin, "right")
+        whole = first + begin + LENGTH <= ends[rows]
+        first, last, rows = first[whole], last[whole], rows[whole]
+        yield letters, rows, first + begin, last + begin + LENGTH, chosen[first]
 
 
 def cut(letters: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
@@ -133,20 +142,30 @@ def nearest_earlier(owners: np.ndarray, new: np.ndarray) -> np.ndarray:
 
 def has_earlier(letters: np.ndarray, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether the ``LENGTH`` bytes from each place also stand at a place with a smaller owner."""
-    padded = np.concatenate([letters, np.zeros(8, np.uint8)]).astype(np.uint64)
-    eight = np.zeros(len(letters), np.uint64)
-    for i in range(8):
-        eight = (eight << np.uint64(8)) | padded[i : i + len(letters)]
     # Eight bytes at a time tell suffixes apart; the last eight overlap those before them.
-    keys = [eight[places + i] for i in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+    eight = np.lib.stride_tricks.sliding_window_view(letters, 8).view(">u8")[:, 0]
+    keys = [eight[places + i].astype(np.uint64) for i in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+
+    # Most suffixes share their hash with none of another owner, and need no place in the order.
+    hashes = keys[0]
+    for key in keys[1:]:
+        hashes = mixed(hashes) + key
+    hashes = (mixed(hashes) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+    seen = np.zeros(1 << HASH_BITS, owners.dtype)
+    seen[hashes] = owners
+    several = np.zeros(1 << HASH_BITS, bool)
+    several[hashes[seen[hashes] != owners]] = True
+    found = np.zeros(len(places), bool)
+    left = np.flatnonzero(several[hashes])
+
+    keys, owners = [key[left] for key in keys], owners[left]
     order = np.lexsort(keys[::-1])
     new = np.ones(len(order), bool)
     new[1:] = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
     sorted_owners = owners[order]
     before = nearest_earlier(sorted_owners, new)
     after = nearest_earlier(sorted_owners[::-1], np.append(new[1:], True)[::-1])[::-1]
-    found = np.empty(len(order), bool)
-    found[order] = (before >= 0) | (after >= 0)
+    found[left[order]] = (before >= 0) | (after >= 0)
     return found
 
 

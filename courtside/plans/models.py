@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans.load import stored_from_dir
 from courtside.plans.records import team_games
+from courtside.session import written
 
 TRAIN_SEASONS = (2012, 2020)
 TEST_SEASON = 2021
@@ -105,7 +106,9 @@ SCORE_FEATURES = {
 }
 
 
-def _split(features: DataFrame, train: tuple[int, int], test: int) -> tuple[DataFrame, DataFrame]:
+def _split(games: DataFrame, train: tuple[int, int], test: int) -> tuple[DataFrame, DataFrame]:
+    """Features of the games to learn from and of those to predict, computed once for all passes over them."""
+    features = written(game_features(games), "features")
     training = features.filter(F.col("season").between(train[0], train[1]))
     testing = features.filter(F.col("season") == test)
     return training, testing
@@ -113,7 +116,7 @@ def _split(features: DataFrame, train: tuple[int, int], test: int) -> tuple[Data
 
 def home_win_model(games: DataFrame, train: tuple[int, int] = TRAIN_SEASONS, test: int = TEST_SEASON) -> DataFrame:
     """Logistic regression of the home win on form differences; probabilities for the test season."""
-    training, testing = _split(game_features(games), train, test)
+    training, testing = _split(games, train, test)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=WIN_FEATURES, outputCol="raw_features"),
@@ -129,7 +132,7 @@ def home_win_model(games: DataFrame, train: tuple[int, int] = TRAIN_SEASONS, tes
 def score_model(games: DataFrame, train: tuple[int, int] = TRAIN_SEASONS, test: int = TEST_SEASON) -> DataFrame:
     """Linear regressions of home and away points on pre-game form; predictions for the test season."""
     played = (F.col("pts_home") != 0) | (F.col("pts_away") != 0)
-    training, testing = _split(game_features(games), train, test)
+    training, testing = _split(games, train, test)
     training, testing = training.filter(played), testing.filter(played)
     for side, cols in SCORE_FEATURES.items():
         pipeline = Pipeline(

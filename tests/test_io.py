@@ -28,6 +28,13 @@ ODD_ROWS = [
 ]
 
 
+def test_a_large_table_is_written_as_several_csv_files(spark):
+    path = new_run_dir(spark, "csv")
+    write_csv(spark.range(600_000).coalesce(1), path)
+    back = read_csv_by_header(spark, path, spark.range(0).schema)
+    assert back.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first() == (250_000, 600_000)
+
+
 def test_csv_round_trip_is_lossless_and_binds_by_name(spark):
     df = spark.createDataFrame(ODD_ROWS, SCHEMA)
     path = new_run_dir(spark, "test-csv") + "/t"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.dates import utc_micros_of_date
+from courtside.operators.integrity import hashed
 from courtside.plans.load import StoredTables, stored_from_dir
 from courtside.plans.quality import game_calendar
 from courtside.sources.raw import RawTables
@@ -22,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _box_scores_with_season(stored: StoredTables) -> DataFrame:
-    return stored.games_details.join(stored.games.select("game_id", "season"), "game_id")
+    return stored.games_details.join(hashed(stored.games.select("game_id", "season")), "game_id")
 
 
 def approx_distinct_players(stored: StoredTables, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside.functions.dates import exact_date, utc_micros_of_date, year_week
 from courtside.functions.formulas import productivity
 from courtside.operators.dedupe import first_per_key
+from courtside.operators.integrity import hashed
 from courtside.plans.load import StoredTables, foreign_key_filter, stored_from_dir, valid_games
 from courtside.plans.records import REGULAR_SEASON_PREFIX, team_games
 from courtside.sources.raw import RawTables, read_raw
@@ -66,7 +67,7 @@ def player_with_without(stored: StoredTables) -> DataFrame:
     sums = [F.count("*").alias("games"), F.count_if(F.col("margin") > 0).alias("wins"), F.sum("margin").alias("margin")]
     total = sides.groupBy("season", "team_id").agg(*sums)
     played = stored.games_details.where("min != ''").select("game_id", "team_id", "player_id")
-    present = played.join(sides, ["game_id", "team_id"]).groupBy("season", "team_id", "player_id").agg(*sums)
+    present = played.join(hashed(sides), ["game_id", "team_id"]).groupBy("season", "team_id", "player_id").agg(*sums)
     both = present.alias("p").join(total.alias("t"), ["season", "team_id"])
     games, wins, margin = (F.col(f"t.{c}") - F.col(f"p.{c}") for c in ("games", "wins", "margin"))
     return both.select(
@@ -133,7 +134,7 @@ def leader_restatements(raw: RawTables) -> DataFrame:
     in_time = F.unix_micros(F.greatest("game_at", "ingested_at")) < published
     week = ["season", "season_week"]
     totals = (
-        details.join(games, "game_id")
+        details.join(hashed(games), "game_id")
         .groupBy("season", year_week("day").alias("season_week"), "player_id")
         .agg(F.sum(productivity()).alias("final"), F.sum(F.when(in_time, productivity())).alias("published"))
     )

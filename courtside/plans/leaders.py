@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.dates import year_week as year_week_of
 from courtside.functions.formulas import productivity
+from courtside.operators.integrity import hashed
 from courtside.operators.ranking import top_k_per_group
 from courtside.plans.load import StoredTables, stored_from_dir
 
@@ -27,7 +28,7 @@ def box_scores_with_week(stored: StoredTables, season: int | None = None) -> Dat
     games = stored.games.select("game_id", "season", year_week_of("game_date_est").alias("season_week"))
     if season is not None:
         games = games.filter(F.col("season") == F.lit(season))
-    return stored.games_details.join(games, "game_id")
+    return stored.games_details.join(hashed(games), "game_id")
 
 
 def weekly_productivity(stored: StoredTables, season: int | None = None) -> DataFrame:
@@ -86,7 +87,7 @@ def team_weekly_leaders(stored: StoredTables) -> DataFrame:
 
 def player_season_totals(stored: StoredTables) -> DataFrame:
     """Per player and season: box scores, games played, totals and per-game means."""
-    rows = stored.games_details.join(stored.games.select("game_id", "season"), "game_id")
+    rows = stored.games_details.join(hashed(stored.games.select("game_id", "season")), "game_id")
     totals = rows.groupBy("season", "player_id").agg(
         F.count(F.lit(1)).alias("box_scores"),
         F.count_if(F.col("min") != "").alias("played"),

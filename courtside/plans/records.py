@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.dedupe import last_per_key
+from courtside.operators.integrity import hashed
 from courtside.plans.load import StoredTables, stored_from_dir
 from courtside.sources.raw import read_raw
 
@@ -182,7 +183,7 @@ def multi_team_players(player_seasons: DataFrame) -> DataFrame:
 
 def team_season_box_totals(stored: StoredTables) -> DataFrame:
     """Per team and season: games and box-score totals of points, rebounds, assists and shooting."""
-    rows = stored.games_details.join(stored.games.select("game_id", "season"), "game_id")
+    rows = stored.games_details.join(hashed(stored.games.select("game_id", "season")), "game_id")
     out = rows.groupBy("season", "team_id").agg(
         F.count_distinct("game_id").alias("games"),
         F.sum("pts").alias("pts"),

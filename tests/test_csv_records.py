@@ -7,6 +7,7 @@ from courtside.plans.arrivals import plain_csv_load
 from courtside.session import new_run_dir
 from courtside.sources.csv import NULL_TOKENS
 from courtside.sources.csv_records import read_csv_in_order
+from courtside.sources.raw import RawTables
 
 NAMES = ["id", "text", "a, b"]
 
@@ -35,6 +36,21 @@ def test_files_follow_each_other_by_name(spark, tmp_path):
     assert [r.id for r in read_csv_in_order(spark, str(tmp_path)).orderBy("position").collect()] == ["1", "2", "3", "4"]
 
 
+def test_texts_of_plain_files_are_parsed_once_and_never_shuffled(spark, tmp_path, capsys):
+    for name in ("teams", "players", "games", "games_details"):
+        raw_frame(spark, name, [{}]).drop("ingested_at").toPandas().to_csv(tmp_path / f"{name}.csv", index=False)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        RawTables.read_plain_csv(spark, str(tmp_path)).games_details.explain()
+        read_csv_in_order(spark, f"{tmp_path}/games_details.csv").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    parsed, text = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert "from_csv" not in parsed and "Exchange" not in parsed
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_first_row_of_a_plain_file_holds_its_key(spark, tmp_path):
     tables = {
         "teams": [{"team_id": 1, "abbreviation": "AAA", "city": "first"}, {"team_id": 1, "abbreviation": "BBB"}],

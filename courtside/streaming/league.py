@@ -16,6 +16,7 @@ lost for good.  Readers use the latest compaction and the batches after it.
 
 State under the target folder:
 
+- ``envelopes/batch=<id>``: each micro-batch as it came, one folder per table.
 - ``log_<table>/batch=<id>``: the rows of each micro-batch.
 - ``compacted_<table>/upto=<id>`` and ``compactions``: the compacted rows of
   all batches up to one, and the list of compactions that are complete.
@@ -145,15 +146,16 @@ class LeagueStreamLoad:
 
     # ------------------------------------------------------------ one batch
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for table in STREAM_TABLES:
-                rows = open_envelope(batch, table)
-                rows.write.mode("overwrite").parquet(self.store.path(f"log_{table}/batch={batch_id}"))
-            if self.track_leaders:
-                self._refresh_productivity({t: open_envelope(batch, t) for t in STREAM_TABLES})
-        finally:
-            batch.unpersist()
+        # Written, one folder per table: kept in memory, a task's share of the JSON texts is many times its input.
+        path = self.store.path(f"envelopes/batch={batch_id}")
+        batch.write.mode("overwrite").option("compression", "zstd").partitionBy("table_name").parquet(path)
+        envelopes = self.spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+        for table in STREAM_TABLES:
+            rows = open_envelope(envelopes, table)
+            rows.write.mode("overwrite").parquet(self.store.path(f"log_{table}/batch={batch_id}"))
+        if self.track_leaders:
+            logged = {t: self.spark.read.schema(RAW_SCHEMAS[t]).parquet(self.store.path(f"log_{t}/batch={batch_id}")) for t in STREAM_TABLES}
+            self._refresh_productivity(logged)
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 

@@ -12,7 +12,7 @@ from courtside.schema import RAW_SCHEMAS
 from courtside.session import new_run_dir
 from courtside.sources.raw import RawTables
 from courtside.sources.tables import ParquetStore
-from courtside.streaming.league import start_league_load
+from courtside.streaming.league import LeagueStreamLoad, merged_stream, start_league_load
 from courtside.streaming.simple import (
     box_score_batch_handler,
     read_standings,
@@ -122,3 +122,18 @@ def test_an_earlier_delivery_takes_its_key_once_its_parent_has_come(spark, compa
     for table in ("teams", "players", "player_seasons", "games", "games_details"):
         assert _same(live.table(table), stored.table(table)), table
     assert _same(loader.weekly_leaders(), weekly_leaders_all_seasons(stored))
+
+
+def test_batches_of_the_league_stream_are_not_kept_in_memory(spark, raw, monkeypatch):
+    loader = LeagueStreamLoad(spark, new_run_dir(spark, "test-league-batch"))
+    batch = merged_stream({t: raw.table(t) for t in ("games", "games_details")})
+
+    def kept(*_):
+        raise AssertionError("a batch is kept in memory")
+
+    monkeypatch.setattr(type(batch), "persist", kept)
+    monkeypatch.setattr(type(batch), "cache", kept)
+    for _ in range(2):  # The second time is a replay.
+        loader.handle(batch, 0)
+        assert _same(loader.arrived().games_details, raw.games_details)
+        assert loader.arrived().teams.count() == 0

@@ -1,9 +1,9 @@
 """Continuous load of all four raw tables, right in whatever order rows arrive, with live leaders.
 
-The four raw streams are merged into one stream of envelopes (table name,
-arrival time, the row as JSON), so a micro-batch may hold rows of any table.
-A batch only appends its rows to a log per table, so it costs as much as its
-own arrivals, however many rows came before or still wait for a parent.
+The four raw streams are merged into one, with the columns of all tables and
+a table name, so a micro-batch may hold rows of any table.  A batch is only
+appended to a log, as it came, so it costs as much as its own arrivals, however
+many rows came before or still wait for a parent.
 
 What is stored is decided when it is read, by the rules of the batch load
 over all logged rows.  Nothing has to be taken back when a game or team
@@ -16,8 +16,7 @@ lost for good.  Readers use the latest compaction and the batches after it.
 
 State under the target folder:
 
-- ``envelopes/batch=<id>``: each micro-batch as it came, one folder per table.
-- ``log_<table>/batch=<id>``: the rows of each micro-batch.
+- ``log/batch=<id>``: the rows of each micro-batch.
 - ``compacted_<table>/upto=<id>`` and ``compactions``: the compacted rows of
   all batches up to one, and the list of compactions that are complete.
 - ``weekly_productivity`` (optional): per season and week, rewritten for the
@@ -40,41 +39,22 @@ from courtside.operators.dedupe import first_per_key
 from courtside.operators.integrity import has_parent
 from courtside.operators.ranking import top_k_per_group
 from courtside.plans.leaders import weekly_productivity
-from courtside.plans.load import StoredTables
+from courtside.plans.load import StoredTables, load_games_details
 from courtside.schema import LOAD_ORDER, RAW_SCHEMAS, STORED_SPECS
 from courtside.sources.raw import RawTables
 from courtside.sources.tables import ParquetStore
 
 STREAM_TABLES = ("teams", "players", "games", "games_details")
-ENVELOPE_SCHEMA = "table_name string, ingested_at timestamp, payload string"
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _COMPACTIONS = T.StructType([T.StructField("batch", T.LongType())])
+_NAMED = T.StructType([T.StructField("table_name", T.StringType())])
 #: Batches between two compactions.
 COMPACT_EVERY = 100
 
 
-def _payload_schema(table: str) -> T.StructType:
-    return T.StructType([f for f in RAW_SCHEMAS[table].fields if f.name != "ingested_at"])
-
-
-def envelope(raw: DataFrame, table: str) -> DataFrame:
-    """Wrap raw rows of ``table`` as (table_name, ingested_at, payload JSON)."""
-    payload = F.to_json(F.struct(*[F.col(f.name) for f in _payload_schema(table).fields]), _JSON_OPTIONS)
-    return raw.select(F.lit(table).alias("table_name"), "ingested_at", payload.alias("payload"))
-
-
-def open_envelope(batch: DataFrame, table: str) -> DataFrame:
-    """The raw rows of ``table`` inside a batch of envelopes, in the raw column order."""
-    rows = batch.filter(F.col("table_name") == table).select(
-        F.from_json("payload", _payload_schema(table), _JSON_OPTIONS).alias("r"), "ingested_at"
-    )
-    return rows.select("r.*", "ingested_at").select(*RAW_SCHEMAS[table].fieldNames())
-
-
 def merged_stream(streams: dict[str, DataFrame]) -> DataFrame:
-    """One stream of envelopes from the raw streams of the four tables."""
-    parts = [envelope(streams[t], t) for t in STREAM_TABLES if t in streams]
-    return functools.reduce(DataFrame.unionByName, parts)
+    """One stream of the rows of all raw streams, each with its ``table_name``; columns of other tables are null."""
+    parts = [streams[t].select(F.lit(t).alias("table_name"), *RAW_SCHEMAS[t].fieldNames()) for t in STREAM_TABLES if t in streams]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 # ---------------------------------------------------------------- compaction
@@ -122,21 +102,23 @@ class LeagueStreamLoad:
         self.track_leaders = track_leaders
         self.compact_every = compact_every
         self.store.create_if_absent("compactions", _COMPACTIONS)
-        for table in STREAM_TABLES:
-            self.store.create_if_absent(f"log_{table}/batch=-1", RAW_SCHEMAS[table])
+        self.store.create_if_absent("log/batch=-1", _NAMED)
 
     # ------------------------------------------------------------ what has arrived
+    def _log(self, table: str) -> DataFrame:
+        """Every logged row of ``table`` with the ``batch`` that brought it."""
+        log = self.store.read("log", T.StructType([*_NAMED, *RAW_SCHEMAS[table], *_COMPACTIONS]))
+        return log.where(F.col("table_name") == table).drop("table_name")
+
     def arrived(self) -> RawTables:
         """All logged rows that can have a part in what is stored."""
         done = self.store.read("compactions", _COMPACTIONS).agg(F.max("batch")).first()[0]
 
         def rows(table: str) -> DataFrame:
-            schema = RAW_SCHEMAS[table]
-            log = self.store.read(f"log_{table}", T.StructType([*schema, T.StructField("batch", T.LongType())]))
             if done is None:
-                return log.drop("batch")
-            recent = log.where(F.col("batch") > done).drop("batch")
-            return self.store.read(f"compacted_{table}/upto={done}", schema).union(recent)
+                return self._log(table).drop("batch")
+            recent = self._log(table).where(F.col("batch") > done).drop("batch")
+            return self.store.read(f"compacted_{table}/upto={done}", RAW_SCHEMAS[table]).union(recent)
 
         return RawTables(*map(rows, STREAM_TABLES))
 
@@ -146,16 +128,10 @@ class LeagueStreamLoad:
 
     # ------------------------------------------------------------ one batch
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Written, one folder per table: kept in memory, a task's share of the JSON texts is many times its input.
-        path = self.store.path(f"envelopes/batch={batch_id}")
-        batch.write.mode("overwrite").option("compression", "zstd").partitionBy("table_name").parquet(path)
-        envelopes = self.spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-        for table in STREAM_TABLES:
-            rows = open_envelope(envelopes, table)
-            rows.write.mode("overwrite").parquet(self.store.path(f"log_{table}/batch={batch_id}"))
+        # Not parted by table, which would sort whole rows; files hold one table each, so readers skip the others.
+        batch.write.mode("overwrite").parquet(self.store.path(f"log/batch={batch_id}"))
         if self.track_leaders:
-            logged = {t: self.spark.read.schema(RAW_SCHEMAS[t]).parquet(self.store.path(f"log_{t}/batch={batch_id}")) for t in STREAM_TABLES}
-            self._refresh_productivity(logged)
+            self._refresh_productivity(batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -167,17 +143,22 @@ class LeagueStreamLoad:
         # Listed last, so that readers never see half a compaction.
         self.store.append("compactions", self.spark.createDataFrame([(batch_id,)], _COMPACTIONS))
 
-    def _refresh_productivity(self, arrived: dict[str, DataFrame]) -> None:
+    def _refresh_productivity(self, batch_id: int) -> None:
         """Rewrite the weeks of all seasons with a game that this batch may have changed."""
-        stored = self.stored()
+        raw = self.arrived()
+        stored = StoredTables.from_raw(raw)
+        new = {t: self._log(t).where(F.col("batch") == batch_id) for t in ("teams", "games", "games_details")}
         games = stored.games.select("game_id", "season", "team_id_home", "team_id_away")
-        ids = arrived["games"].select("game_id").union(arrived["games_details"].select("game_id")).distinct()
+        ids = new["games"].select("game_id").union(new["games_details"].select("game_id")).distinct()
         touched = games.join(ids, "game_id", "left_semi").select("season")
         for side in ("team_id_home", "team_id_away"):
-            teams = F.broadcast(arrived["teams"].select(F.col("team_id").alias(side)))
+            teams = F.broadcast(new["teams"].select(F.col("team_id").alias(side)))
             touched = touched.union(games.join(teams, side, "left_semi").select("season"))
-        touched = F.broadcast(touched.distinct())
-        scoped = StoredTables(games=stored.games.join(touched, "season", "left_semi"), games_details=stored.games_details)
+        seasons = [row.season for row in touched.distinct().collect()]
+        # Box scores of other seasons leave with the check of their game, before any is sorted or summed.
+        games = stored.games.where(F.col("season").isin(seasons))
+        details = load_games_details(raw.games_details, games, None, stored.key_set("teams"))
+        scoped = StoredTables(games=games, games_details=details)
         (
             weekly_productivity(scoped)
             .write.mode("overwrite")

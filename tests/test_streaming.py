@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 from league_fixture import league
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from raw_rows import T0, raw_frame
 
@@ -137,3 +138,14 @@ def test_batches_of_the_league_stream_are_not_kept_in_memory(spark, raw, monkeyp
         loader.handle(batch, 0)
         assert _same(loader.arrived().games_details, raw.games_details)
         assert loader.arrived().teams.count() == 0
+
+
+def test_a_batch_of_the_league_stream_is_written_once(spark, raw, monkeypatch):
+    loader = LeagueStreamLoad(spark, new_run_dir(spark, "test-league-writes"))
+    batch = merged_stream({t: raw.table(t) for t in ("teams", "players", "games", "games_details")})
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: paths.append(path) or write(self, path, *a, **b))
+    loader.handle(batch, 0)
+    assert len(paths) == 1
+    for table in ("teams", "players", "games", "games_details"):
+        assert _same(loader.arrived().table(table), raw.table(table)), table
